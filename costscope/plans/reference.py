@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
-Each ``<job>.sql`` file computes the job's result over views named after the
+Each ``<job>.sql`` file beside the plan modules computes the job's result over views named after the
 export tables. The test suite runs them with DuckDB on the same Parquet
 files and compares the results with the Spark jobs.
 """
@@ -13,7 +13,7 @@ from importlib import resources
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text, for every .sql file in this package."""
     out = {}
-    for entry in resources.files(__package__).iterdir():
+    for entry in resources.files("costscope.plans").iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text()
     return dict(sorted(out.items()))
