@@ -84,7 +84,7 @@ def metric_roles(samples: DataFrame, vms: DataFrame) -> DataFrame:
     and is planned as a broadcast by its size estimate; otherwise AQE's skew
     handling splits a hot VM's partition.
     """
-    s = samples.filter(F.col("source") == "azure_monitor").dropDuplicates(["resource_id", "metric", "ts"])
+    s = samples.filter(F.col("source") == "azure_monitor").select("resource_id", "metric", "ts", "value").distinct()
     keys = vm_keys(vms)
     joined = s.join(keys, F.lower(s["resource_id"]) == keys["_vm_rid"], "inner")
     return joined.withColumn("role", role_of("os_type", "metric")).filter(F.col("role").isNotNull())

@@ -153,8 +153,7 @@ def data_disk_counts(instances: DataFrame, clouds: DataFrame, attachments: DataF
     clouds_boot = clouds.select("account_id", "cloud_href", F.col("display_name").alias("_cloud")) \
                         .dropDuplicates(["account_id", "cloud_href"]) \
                         .select("account_id", "cloud_href", boot.alias("_boot"))
-    att = attachments.dropDuplicates(["href"]).select(
-        "account_id", "cloud_href", "instance_href", "device_id")
+    att = attachments.select("account_id", "href", "instance_href", "device_id").distinct()
     # The boot device depends on the instance's cloud, so attachments are
     # matched to the instance first; counting with a null-safe comparison
     # keeps null device ids in the count.

@@ -19,15 +19,24 @@ from pyspark.sql import functions as F
 from costscope.functions.time import bucket_start, in_range
 
 SAMPLE_KEY = ("resource_id", "metric", "ts")
+# Columns most sample aggregates read; a superset of the key.
+SAMPLE_FIELDS = ("resource_id", "metric", "ts", "value", "account_id", "region")
 CPU_IDLE = "cpu-0:cpu-idle"
 MEMORY_USED = "memory:memory-used"
 # Nominal monitoring density: one point every 20 s is 4,320 points a day.
 POINTS_PER_DAY = 4320.0
 
 
-def distinct_samples(samples: DataFrame, key: Sequence[str] = SAMPLE_KEY) -> DataFrame:
-    """Drop exact repeats: rows equal on the sample key are identical copies."""
-    return samples.dropDuplicates(list(key))
+def distinct_samples(samples: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop exact repeats: rows equal on the sample key are identical copies.
+
+    Repeats are removed with ``distinct`` over the needed columns (a superset
+    of the key), which Spark runs as a hash aggregate on keys alone with
+    map-side partial aggregation, rather than a sort-based first-value
+    aggregate over the other columns.
+    """
+    cols = list(columns) if columns is not None else samples.columns
+    return samples.select(*cols).distinct()
 
 
 def usable(samples: DataFrame, drop_zeros: bool = False) -> DataFrame:
@@ -39,7 +48,8 @@ def usable(samples: DataFrame, drop_zeros: bool = False) -> DataFrame:
 
 
 def select_samples(samples: DataFrame, source: str | None = None, metrics: Sequence[str] | None = None,
-                   start=None, end=None, drop_zeros: bool = False) -> DataFrame:
+                   start=None, end=None, drop_zeros: bool = False,
+                   columns: Sequence[str] = SAMPLE_FIELDS) -> DataFrame:
     """Filter by source, metric names and half-open time range, keep usable values, drop repeats."""
     df = samples
     if source is not None:
@@ -48,12 +58,12 @@ def select_samples(samples: DataFrame, source: str | None = None, metrics: Seque
         df = df.filter(F.col("metric").isin(list(metrics)))
     if start is not None and end is not None:
         df = df.filter(in_range("ts", start, end))
-    return distinct_samples(usable(df, drop_zeros))
+    return distinct_samples(usable(df, drop_zeros), columns)
 
 
 def valid_points(samples: DataFrame) -> DataFrame:
     """Per series: points with a value, non-zero points, and null points (repeats once)."""
-    d = distinct_samples(samples)
+    d = distinct_samples(samples, ["resource_id", "metric", "ts", "value"])
     return d.groupBy("resource_id", "metric").agg(
         F.count("value").alias("points"),
         F.count_if(F.col("value").isNotNull() & (F.col("value") != 0)).alias("points_nonzero"),
@@ -122,7 +132,7 @@ def minute_rollups(samples: DataFrame, start=None, end=None, lower_ids: bool = T
     minute = bucket_start("ts", start, 60) if start is not None else F.date_trunc("minute", "ts")
     df = df.withColumn("_rid", rid).withColumn("minute", minute)
     df = df.repartition("_rid", "metric", "minute")
-    dedup = df.dropDuplicates(["_rid", "metric", "minute", "resource_id", "ts"])
+    dedup = df.select("_rid", "metric", "minute", "resource_id", "ts", "value").distinct()
     return dedup.groupBy(F.col("_rid").alias("resource_id"), "metric", "minute").agg(
         F.avg("value").alias("average"), F.max("value").alias("maximum"),
         F.min("value").alias("minimum"), F.sum("value").alias("sum"),

@@ -27,7 +27,8 @@ def cloudwatch_periods(samples: DataFrame, metric: str, start, end, period_secon
 
     ``period_seconds=None`` makes the whole range one period.
     """
-    s = select_samples(samples, "cloudwatch", [metric], start, end)
+    s = select_samples(samples, "cloudwatch", [metric], start, end,
+                       columns=("resource_id", "metric", "ts", "value", "region"))
     period = bucket_start("ts", start, period_seconds) if period_seconds else \
         F.lit(start).cast("timestamp")
     return s.withColumn("period_start", period).groupBy(*keys, "period_start").agg(
@@ -82,7 +83,8 @@ def workspace_usage(aws_inventory: DataFrame, samples: DataFrame, as_of=AS_OF, d
 def unused_workspaces(aws_inventory: DataFrame, samples: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
     """WorkSpaces with no connected user over the look-back, all regions, with their sample count."""
     start, end = minus_days(as_of, days), minus_days(as_of, 0)
-    s = select_samples(samples, "cloudwatch", ["UserConnected"], start, end)
+    s = select_samples(samples, "cloudwatch", ["UserConnected"], start, end,
+                       columns=("resource_id", "metric", "ts", "value", "region"))
     per = s.groupBy("region", "resource_id").agg(F.count("value").alias("samples"),
                                                  F.max("value").alias("_peak"))
     ids = aws_ids(aws_inventory, "workspace")

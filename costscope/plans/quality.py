@@ -28,7 +28,7 @@ def malformed(samples: DataFrame) -> F.Column:
 def split_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows without repeats plus sample_date, malformed rows)."""
     bad = malformed(samples)
-    clean = distinct_samples(samples.filter(~bad)).withColumn("sample_date", F.to_date("ts"))
+    clean = samples.filter(~bad).distinct().withColumn("sample_date", F.to_date("ts"))
     return clean, samples.filter(bad)
 
 
@@ -42,9 +42,8 @@ def land_clean_samples(samples: DataFrame, out_path: str, quarantine_path: str)
 
 def sample_quality_report(samples: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per source, metric and UTC day: rows, distinct rows, repeats, nulls, late arrivals, series."""
-    per_key = samples.withColumn("day", F.to_date("ts")).groupBy(*SAMPLE_KEY, "source", "day").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("value").alias("value"),
-        F.first("received_at").alias("received_at"))
+    per_key = samples.withColumn("day", F.to_date("ts")).groupBy(
+        *SAMPLE_KEY, "source", "day", "value", "received_at").agg(F.count(F.lit(1)).alias("_copies"))
     late = seconds_between("received_at", "ts") > late_seconds
     return per_key.groupBy("source", "metric", "day").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
@@ -57,7 +56,7 @@ def sample_quality_report(samples: DataFrame, late_seconds: int = LATE_SECONDS)
 
 def late_sample_audit(samples: DataFrame, allowed_lateness: int = LATE_SECONDS) -> DataFrame:
     """Samples received after their UTC hour window closed (window end + allowed lateness)."""
-    d = distinct_samples(samples)
+    d = distinct_samples(samples, ["resource_id", "metric", "ts", "received_at", "source"])
     close = F.date_trunc("hour", "ts") + F.expr(f"INTERVAL {3600 + allowed_lateness} SECONDS")
     return d.filter(F.col("received_at") > close).select(
         "resource_id", "metric", "ts", "received_at",
@@ -66,8 +65,7 @@ def late_sample_audit(samples: DataFrame, allowed_lateness: int = LATE_SECONDS)
 
 def state_changes(df: DataFrame, kind: str, value_col: str) -> DataFrame:
     """Consecutive export versions of a resource whose ``value_col`` differs (null-safe, case-sensitive)."""
-    versions = df.select("account_id", "href", "exported_at", F.col(value_col).alias("_v")) \
-        .dropDuplicates(["account_id", "href", "exported_at"])
+    versions = df.select("account_id", "href", "exported_at", F.col(value_col).alias("_v")).distinct()
     w = Window.partitionBy("account_id", "href").orderBy("exported_at")
     v = versions.withColumn("_prev", F.lag("_v").over(w)).withColumn("_n", F.row_number().over(w))
     return v.filter((F.col("_n") > 1) & ~F.col("_prev").eqNullSafe(F.col("_v"))).select(
