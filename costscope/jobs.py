@@ -430,6 +430,43 @@ def workspace_sessions(spark, folder):
     return cloudwatch.workspace_sessions(_t(spark, folder).metric_samples)
 
 
+# ---- report export ---------------------------------------------------------
+
+def report_csv_export(spark, folder):
+    """Write the main reports as CSV folders with original headers; return rows written per report.
+
+    The counts are read back from the written files, so they check the
+    export itself.
+    """
+    from costscope.sources.reports import write_report, write_rollout_lists
+    out = run_folder(spark, "report_csv_export")
+    reports = {
+        "unattached_volumes": unattached_volumes(spark, folder),
+        "old_snapshots": old_snapshots(spark, folder),
+        "vm_inventory": vm_inventory(spark, folder),
+        "instance_utilization": instance_utilization(spark, folder),
+        "azure_vm_metrics": azure_vm_metrics(spark, folder),
+        "extension_coverage": extension_coverage(spark, folder),
+        "ec2_cpu_utilization": ec2_cpu_utilization(spark, folder),
+        "workspace_usage": workspace_usage(spark, folder),
+    }
+    written = []
+    for name, df in reports.items():
+        if write_report(df, f"{out}/{name}", name):
+            written.append(name)
+    write_rollout_lists(extension_rollout_plan(spark, folder), f"{out}/extension_rollout_plan")
+    parts = [spark.read.option("header", True).csv(f"{out}/{name}").select(
+        F.lit(name).alias("report"), F.lit(f"{out}/{name}").alias("path")) for name in written]
+    for action in ("install_then_reboot", "powered_off"):
+        path = f"{out}/extension_rollout_plan/{action}"
+        parts.append(spark.read.option("header", True).csv(path).select(
+            F.lit(f"extension_rollout_plan/{action}").alias("report"), F.lit(path).alias("path")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("report", "path").agg(F.count(F.lit(1)).alias("rows"))
+
+
 # ---- current-state tables ----------------------------------------------------
 
 def _current_table(spark, folder, name: str) -> DataFrame:

@@ -21,6 +21,8 @@ from costscope.functions.time import bucket_start, in_range
 SAMPLE_KEY = ("resource_id", "metric", "ts")
 # Columns most sample aggregates read; a superset of the key.
 SAMPLE_FIELDS = ("resource_id", "metric", "ts", "value", "account_id", "region")
+# Agent samples are scoped by account, never by region.
+AGENT_FIELDS = ("resource_id", "metric", "ts", "value", "account_id")
 CPU_IDLE = "cpu-0:cpu-idle"
 MEMORY_USED = "memory:memory-used"
 # Nominal monitoring density: one point every 20 s is 4,320 points a day.
@@ -73,7 +75,7 @@ def valid_points(samples: DataFrame) -> DataFrame:
 
 def cpu_from_idle(samples: DataFrame, start, end, drop_zeros: bool = False) -> DataFrame:
     """Busy CPU percent from the idle series: max = 100 - min idle, mean = 100 - mean idle."""
-    s = select_samples(samples, "agent", [CPU_IDLE], start, end, drop_zeros)
+    s = select_samples(samples, "agent", [CPU_IDLE], start, end, drop_zeros, AGENT_FIELDS)
     return s.groupBy("account_id", "resource_id").agg(
         (F.lit(100.0) - F.min("value")).alias("cpu_max"),
         (F.lit(100.0) - F.avg("value")).alias("cpu_avg"),
@@ -83,7 +85,7 @@ def cpu_from_idle(samples: DataFrame, start, end, drop_zeros: bool = False) -> D
 
 def memory_used_stats(samples: DataFrame, start, end, drop_zeros: bool = False) -> DataFrame:
     """Max, mean and count of used-memory bytes per (account_id, resource_id)."""
-    s = select_samples(samples, "agent", [MEMORY_USED], start, end, drop_zeros)
+    s = select_samples(samples, "agent", [MEMORY_USED], start, end, drop_zeros, AGENT_FIELDS)
     return s.groupBy("account_id", "resource_id").agg(
         F.max("value").alias("mem_used_max"), F.avg("value").alias("mem_used_avg"),
         F.count("value").alias("mem_points"))
@@ -91,7 +93,7 @@ def memory_used_stats(samples: DataFrame, start, end, drop_zeros: bool = False)
 
 def agent_series_stats(samples: DataFrame, start, end, drop_zeros: bool = False) -> DataFrame:
     """CPU-idle and memory-used statistics of each agent resource, in one pass over samples."""
-    s = select_samples(samples, "agent", [CPU_IDLE, MEMORY_USED], start, end, drop_zeros)
+    s = select_samples(samples, "agent", [CPU_IDLE, MEMORY_USED], start, end, drop_zeros, AGENT_FIELDS)
     cpu = F.col("metric") == CPU_IDLE
     mem = F.col("metric") == MEMORY_USED
     v = F.col("value")

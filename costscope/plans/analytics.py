@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costscope.operators.metrics import CPU_IDLE, select_samples
+from costscope.operators.metrics import AGENT_FIELDS, CPU_IDLE, select_samples
 from costscope.plans.common import RANGE_END, RANGE_START
 
 
 def busy_samples(samples: DataFrame, start=None, end=None) -> DataFrame:
     """Agent CPU-idle samples, repeats removed, with busy = 100 - idle."""
-    s = select_samples(samples, "agent", [CPU_IDLE], start, end)
+    s = select_samples(samples, "agent", [CPU_IDLE], start, end, columns=AGENT_FIELDS)
     return s.withColumn("busy", F.lit(100.0) - F.col("value"))
 
 
 def daily_cpu_usage(samples: DataFrame) -> DataFrame:
     """Per instance and UTC day: mean and peak busy CPU percent and the point count."""
-    s = select_samples(samples, "agent", [CPU_IDLE])
+    s = select_samples(samples, "agent", [CPU_IDLE], columns=AGENT_FIELDS)
     return s.groupBy("account_id", "resource_id", F.to_date("ts").alias("day")).agg(
         (F.lit(100.0) - F.avg("value")).alias("cpu_avg"),
         (F.lit(100.0) - F.min("value")).alias("cpu_max"),
@@ -96,7 +96,7 @@ def usage_profile_clusters(utilization: DataFrame, k: int = 4, seed: int = 7) ->
 def daily_usage(samples: DataFrame) -> DataFrame:
     """Per agent resource and day: mean busy CPU percent and mean used memory bytes."""
     from costscope.operators.metrics import MEMORY_USED
-    s = select_samples(samples, "agent", [CPU_IDLE, MEMORY_USED])
+    s = select_samples(samples, "agent", [CPU_IDLE, MEMORY_USED], columns=AGENT_FIELDS)
     cpu = F.col("metric") == CPU_IDLE
     return s.groupBy("account_id", "resource_id", F.to_date("ts").alias("day")).agg(
         (F.lit(100.0) - F.avg(F.when(cpu, F.col("value")))).alias("cpu_busy"),
