@@ -110,7 +110,7 @@ def agent_series_stats(samples: DataFrame, start, end, drop_zeros: bool = False)
 def period_statistics(samples: DataFrame, start, end, period_seconds: int,
                       keys: Sequence[str] = ("resource_id", "metric")) -> DataFrame:
     """Average, sum, max, min and count per series and period of ``start + k * period``."""
-    s = select_samples(samples, start=start, end=end)
+    s = select_samples(samples, start=start, end=end, columns=(*keys, "ts", "value"))
     return (s.withColumn("period_start", bucket_start("ts", start, period_seconds))
              .groupBy(*keys, "period_start")
              .agg(F.avg("value").alias("average"), F.sum("value").alias("sum"),
