@@ -111,9 +111,13 @@ def snapshot_parent_volume(snapshots: DataFrame, volumes: DataFrame) -> DataFram
     """
     vkeys = volumes.select(F.col("account_id").alias("_v_acct"), F.col("cloud_href").alias("_v_cloud"),
                            F.lower("href").alias("_v_href")).distinct()
+    # Snapshots without a parent get distinct never-matching keys so they do
+    # not all hash to one partition of the outer join.
+    parent_key = F.coalesce(F.lower(snapshots["parent_volume_href"]),
+                            F.concat(F.lit("\u0000"), snapshots["href"]))
     joined = snapshots.join(
         vkeys, (snapshots["account_id"] == vkeys["_v_acct"]) & (snapshots["cloud_href"] == vkeys["_v_cloud"])
-        & (F.lower(snapshots["parent_volume_href"]) == vkeys["_v_href"]), "left")
+        & (parent_key == vkeys["_v_href"]), "left")
     exists = F.col("_v_href").isNotNull()
     return (joined.withColumn("parent_volume", F.when(exists, F.col("parent_volume_href"))
                               .otherwise(F.lit(NOT_AVAILABLE_PARENT)))

@@ -35,7 +35,10 @@ def split_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 def land_clean_samples(samples: DataFrame, out_path: str, quarantine_path: str) -> None:
     """Write clean samples partitioned by sample_date and malformed rows to quarantine."""
     clean, bad = split_samples(samples)
-    clean.repartition("sample_date", "resource_id", "metric").write.mode("overwrite") \
+    # Range partitioning on (date, series, time) gives balanced tasks even for
+    # a very large series, and each task covers few date folders, so files stay
+    # few and large.
+    clean.repartitionByRange("sample_date", "resource_id", "metric", "ts").write.mode("overwrite") \
         .partitionBy("sample_date").parquet(out_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
