@@ -32,6 +32,12 @@ def build_session(master: str | None = None, app_name: str = "costscope",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session zone to UTC: day, hour and minute buckets are UTC by definition."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

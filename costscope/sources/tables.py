@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costscope.session import ensure_utc
 from costscope.sources.schemas import SCHEMAS
 
 
@@ -23,6 +24,7 @@ class Tables:
     """Lazy accessor: ``Tables(spark, folder).volumes`` reads on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        ensure_utc(spark)
         self.spark = spark
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
