@@ -94,23 +94,50 @@ def unused_workspaces(aws_inventory: DataFrame, samples: DataFrame, as_of=AS_OF,
         F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples"))
 
 
-def workspace_sessions(samples: DataFrame, gap_seconds: int = HOUR_SECONDS) -> DataFrame:
+def workspace_sessions(samples: DataFrame, gap_seconds: int = HOUR_SECONDS,
+                       chunk_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Sessions of continuous connection: connected samples no more than ``gap_seconds`` apart.
 
-    Gaps-and-islands over each workspace's connected samples: a running sum
-    of "gap exceeded" flags numbers the sessions. The window sorts each
-    workspace's connected samples; Spark's window operator spills a large
-    partition to disk rather than holding it in memory.
+    Skew-safe gaps-and-islands. A workspace's connected samples are cut into
+    time chunks; ordering happens only inside a chunk and over small
+    per-chunk summaries, never over all samples of one workspace, so even a
+    workspace holding a large share of the feed is spread over many tasks.
+
+    1. Inside each (workspace, chunk), a sample starts a session when the
+       previous sample is more than ``gap_seconds`` earlier; the first sample
+       of a chunk compares with the last sample of the workspace's previous
+       non-empty chunk (from the chunk summaries).
+    2. Each chunk's samples fold into partial sessions (split at starts).
+    3. Partial sessions are ordered per workspace and numbered by a running
+       count of starts; partials without a start continue the previous one.
     """
+    gap_us = gap_seconds * 1_000_000
     s = samples.filter((F.col("source") == "cloudwatch") & (F.col("metric") == "UserConnected")
-                       & (F.col("value") > 0)).select("region", "resource_id", "ts").distinct()
-    w = Window.partitionBy("region", "resource_id").orderBy("ts")
-    prev = F.lag("ts").over(w)
-    new = F.when(prev.isNull() | ((F.unix_micros("ts") - F.unix_micros(prev)) > gap_seconds * 1_000_000),
-                 F.lit(1)).otherwise(F.lit(0))
-    numbered = s.withColumn("_new", new).withColumn("_session", F.sum("_new").over(w))
-    return numbered.groupBy("region", "resource_id", "_session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("samples")) \
+                       & (F.col("value") > 0)).select("region", "resource_id", "ts").distinct() \
+        .withColumn("_chunk", F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)))
+    ws = ["region", "resource_id"]
+    chunks = s.groupBy(*ws, "_chunk").agg(F.max("ts").alias("_chunk_last"))
+    prev_last = chunks.withColumn(
+        "_prev_last", F.lag("_chunk_last").over(Window.partitionBy(*ws).orderBy("_chunk"))).drop("_chunk_last")
+    in_chunk = Window.partitionBy(*ws, "_chunk").orderBy("ts")
+    # Null-safe on region: a sample without a region still has a chunk summary.
+    p = prev_last.select(*[F.col(c).alias(f"_p_{c}") for c in (*ws, "_chunk")], "_prev_last")
+    j = s.join(p, s["region"].eqNullSafe(p["_p_region"]) & (s["resource_id"] == p["_p_resource_id"])
+               & (s["_chunk"] == p["_p__chunk"]), "inner").drop("_p_region", "_p_resource_id", "_p__chunk")
+    prev = F.coalesce(F.lag("ts").over(in_chunk), F.col("_prev_last"))
+    starts = F.when(prev.isNull() | ((F.unix_micros("ts") - F.unix_micros(prev)) > gap_us), F.lit(1)).otherwise(F.lit(0))
+    flagged = j.withColumn("_start", starts)
+    flagged = flagged.withColumn("_local", F.sum("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    partials = flagged.groupBy(*ws, "_chunk", "_local").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.max("_start").alias("_opens"))
+    # _local 0 holds the samples before the chunk's first start: they continue
+    # the previous partial. Any other partial begins with a start.
+    partials = partials.withColumn("_opens", F.when(F.col("_local") == 0, F.lit(0)).otherwise(F.lit(1)))
+    numbered = partials.withColumn("_session", F.sum("_opens").over(
+        Window.partitionBy(*ws).orderBy("_first").rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*ws, "_session").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("_end_ts"), F.sum("_n").alias("samples")) \
         .select("region", F.col("resource_id").alias("workspace_id"), "session_start",
-                (F.col("_last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
-                "samples")
+                (F.col("_end_ts") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
+                F.col("samples").cast("bigint").alias("samples"))

@@ -186,3 +186,11 @@ def test_earliest_point_skips_nulls(spark):
                          ("q", "agent", "m", ts(2024, 6, 1), None)])
     got = {r.resource_id: (r.first_ts, r.first_value) for r in M.earliest_point(df).collect()}
     assert got["r"][1] == 5.0 and got["q"] == (None, None)
+
+
+def test_workspace_sessions_do_not_depend_on_chunking(spark, sf_small):
+    s = spark.read.schema(SCHEMAS["metric_samples"]).parquet(f"{sf_small}/metric_samples.parquet")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    base = rows(workspace_sessions(s, chunk_seconds=86400 * 40))
+    assert rows(workspace_sessions(s, chunk_seconds=600)) == base
+    assert rows(workspace_sessions(s, chunk_seconds=3600 * 5)) == base
