@@ -54,7 +54,7 @@ def cloud_family(display_name: Column | str) -> Column:
 def quoted_list(names: Column | str) -> Column:
     """Render a list as ``"a","b"``; an empty or null list renders ``""``.
 
-    Inner quotes are not escaped, matching the original report text.
+    Inner quotes are not escaped, matching the established report text.
     """
     arr = F.coalesce(col_(names), F.array().cast("array<string>"))
     return F.concat(F.lit('"'), F.array_join(arr, '","'), F.lit('"'))

@@ -433,7 +433,7 @@ def workspace_sessions(spark, folder):
 # ---- report export ---------------------------------------------------------
 
 def report_csv_export(spark, folder):
-    """Write the main reports as CSV folders with original headers; return rows written per report.
+    """Write the main reports as CSV folders with their established headers; return rows written per report.
 
     The counts are read back from the written files, so they check the
     export itself.

@@ -42,7 +42,7 @@ def distinct_samples(samples: DataFrame, columns: Sequence[str] | None = None) -
 
 
 def usable(samples: DataFrame, drop_zeros: bool = False) -> DataFrame:
-    """Rows with a value; ``drop_zeros`` also discards zeros, as the original 'trim nulls' did."""
+    """Rows with a value; ``drop_zeros`` also discards zeros, as the legacy 'trim nulls' step did."""
     cond = F.col("value").isNotNull()
     if drop_zeros:
         cond = cond & (F.col("value") != 0)

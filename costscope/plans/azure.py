@@ -31,7 +31,7 @@ def extension_rollout_plan(vms: DataFrame, prechecked: bool = True) -> DataFrame
     """Read-only plan: VMs to install then reboot (running) and powered-off VMs.
 
     Prechecked, VMs with a working extension are left out. Unchecked, every
-    non-running VM is listed as powered off, as the original did.
+    non-running VM is listed as powered off, as the legacy scripts did.
     """
     st = extension_state(vms)
     running = F.coalesce(equals_ci("power_status", "VM running"), F.lit(False))
@@ -109,7 +109,7 @@ def azure_vm_metrics(subscriptions: DataFrame, vms: DataFrame, samples: DataFram
     """Per VM: CPU %, used memory GB and inferred memory % over [as_of - days, as_of).
 
     ``legacy_means`` divides the sum of minute averages by every minute of
-    the window, counting empty minutes as zero, as the original did.
+    the window, counting empty minutes as zero, as the legacy scripts did.
     """
     start = minus_days(as_of, days)
     end = minus_days(as_of, 0)

@@ -1,4 +1,4 @@
-"""CSV report writer: original headers, sentinel texts and quoting.
+"""CSV report writer: established report headers, sentinel texts and quoting.
 
 Each report is written as a folder of CSV parts, one per task, so no single
 task or the driver handles the whole report.
@@ -76,7 +76,7 @@ AZURE_METRIC_COLUMNS = {"avg_cpu", "max_cpu", "avg_mem_used_pct", "avg_mem_used_
 
 
 def render(df: DataFrame, report: str) -> DataFrame:
-    """Report columns as text under their original headers, sentinels filled in."""
+    """Report columns as text under their established headers, sentinels filled in."""
     cols: list[Column] = []
     dtypes = dict(df.dtypes)
     for name, header in REPORT_HEADERS[report]:
