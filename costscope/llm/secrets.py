@@ -21,8 +21,8 @@ from costscope.llm.tables import read
 # Names that credentials are assigned to.
 CREDENTIAL_NAMES = "pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth"
 # A long run of characters used in keys, with at least one digit.
-LONG_STRING = r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]{0,80}[0-9])[A-Za-z0-9+/_=.-]{16,}"
-ASSIGNED = rf"""(?i)(?:{CREDENTIAL_NAMES})["']?\s{{0,3}}[:=]\s{{0,3}}["']?([^\s"'<>,;]{{6,}})"""
+LONG_STRING = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]{0,80}[0-9])[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}"
+ASSIGNED = rf"""(?i)(?:{CREDENTIAL_NAMES})["']?\s{{0,3}}[:=]\s{{0,3}}["']?([^\s"'<>,;]{{5,}}[^\s"'<>,;.!?)])"""
 # Openings that providers give to their keys.
 KNOWN_OPENINGS = r"^(?:AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abprs]-|sk-|sk_live_|AIza|eyJ)"
 # The most common letter pairs of European languages.
