@@ -15,12 +15,14 @@ Spark numbers the pieces of each length and looks both up.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from math import isqrt
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,8 @@ from costscope.operators.linked import landed
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 CHUNK = re.compile(r"\s*\S+|\s+")
+# How byte-level tokenizers of this kind split a text before they merge bytes.
+TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Control characters that Python takes for white space and the tokenizer does not.
 UNUSUAL = re.compile("[\x1c-\x1f]|<\\|")
 
@@ -40,32 +44,39 @@ UNUSUAL = re.compile("[\x1c-\x1f]|<\\|")
 class TokenIds:
     """Token ids of texts, as bytes of little-endian unsigned 32-bit numbers.
 
+    ``path`` is the tokenizer's JSON file; the same vocabulary as ranks lies
+    beside it, in a file ending in ``.tiktoken``.
+
     The tokenizer never joins a character with white space that follows it, so
     a text is tokenised word by word, each with the white space before it, and
-    the ids of words seen before are remembered.
+    the ids of words seen before are remembered. New words go through the rank
+    file, which is several times faster than the JSON tokenizer and gives the
+    same ids; texts with special tokens go whole through the latter.
     """
 
     MOST = 600_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        with open(os.path.splitext(path)[0] + ".tiktoken", "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.by_ranks = tiktoken.Encoding("words", pat_str=TOKEN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
     def of(self, text: str) -> bytes:
         if UNUSUAL.search(text):
-            return self._encode([text])[0]
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = CHUNK.findall(text)
-        new = list(set(words).difference(self.known))
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) > self.MOST:
                 self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode(new)))
+                new = set(words)
+            encode = self.by_ranks.encode_ordinary
+            self.known.update((w, pack(f"<{len(ids)}I", *ids)) for w in new if (ids := encode(w)))
         return b"".join(map(self.known.__getitem__, words))
 
 
