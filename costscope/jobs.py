@@ -8,6 +8,8 @@ report defaults; call the plan functions directly for other values.
 
 from __future__ import annotations
 
+from functools import reduce, wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from costscope.operators.enrich import (
     volume_storage_lookup as _volume_storage_lookup,
 )
 from costscope.operators.filters import filter_older_than, filter_owned, filter_unattached
+from costscope.operators.linked import landed
 from costscope.operators.scope import (
     account_cloud_dimension as _account_cloud_dimension,
     cloud_capabilities as _cloud_capabilities,
@@ -29,10 +32,12 @@ from costscope.operators.scope import (
     scope_subscriptions as _scope_subscriptions,
 )
 from costscope.operators.tags import tag_lists
-from costscope.operators.versions import apply_export, latest_version
-from costscope.plans import analytics, azure, cloudwatch, compute, components, quality, storage
+from costscope.operators.versions import apply_exports, latest_version
+from costscope.plans import analytics, azure, cloudwatch, components, compute, quality, savings, storage
 from costscope.plans.common import AS_OF, RANGE_END, RANGE_START, SNAPSHOT_CUTOFF
-from costscope.session import run_folder
+from costscope.session import kept_folder, run_folder
+from costscope.sources.reports import write_report
+from costscope.sources.subscriptions import parse_subscriptions as _parse_subscriptions
 from costscope.sources.tables import Tables
 
 # Window of the Azure sub-reports: the 14 days before the report date.
@@ -43,13 +48,31 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def csv_report(build):
+    """A job that also writes its report as CSV, below the session's checkpoint folder.
+
+    The report is computed once; the CSV and the result both read what was
+    landed. ``job.rows`` computes the rows alone.
+    """
+    @wraps(build)
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        rows = landed(build(spark, folder), build.__name__)
+        write_report(rows, f"{run_folder(spark, build.__name__)}/csv", build.__name__)
+        return rows
+
+    job.rows = build
+    return job
+
+
 # ---- storage ---------------------------------------------------------------
 
+@csv_report
 def unattached_volumes(spark, folder):
     t = _t(spark, folder)
     return storage.unattached_volumes(t.accounts, t.clouds, t.cloud_catalog, t.volumes, t.resource_tags)
 
 
+@csv_report
 def old_snapshots(spark, folder):
     t = _t(spark, folder)
     return storage.old_snapshots(t.accounts, t.clouds, t.volumes, t.snapshots, t.resource_tags)
@@ -76,11 +99,11 @@ def storage_audit(spark, folder, ids: str = " 60412, 1234,60412", org_id: str |
 
     Returns one row per written report row: report name, account, href, size.
     """
-    from costscope.sources.reports import write_report
     t = _t(spark, folder)
     scope = _scope_accounts(t.accounts, ids, org_id)
     vols, snaps = storage.storage_audit(t.accounts, t.clouds, t.cloud_catalog, t.volumes, t.snapshots,
                                         t.resource_tags, scope)
+    vols, snaps = landed(vols, "storage_audit"), landed(snaps, "storage_audit")
     out = run_folder(spark, "storage_audit")
     write_report(vols, f"{out}/unattached_volumes", "unattached_volumes")
     write_report(snaps, f"{out}/old_snapshots", "old_snapshots")
@@ -164,9 +187,9 @@ def scope_subscriptions(spark, folder):
 
 
 def parse_subscriptions(spark, folder):
-    from costscope.sources.subscriptions import parse_subscriptions as parse
-    t = _t(spark, folder)
-    typed, _rejected = parse(t.subscriptions)
+    """Typed subscriptions; rows whose boolean text is neither true nor false are set aside in a table of their own."""
+    typed, rejected = _parse_subscriptions(_t(spark, folder).subscriptions)
+    rejected.write.parquet(f"{run_folder(spark, 'parse_subscriptions')}/quarantine")
     return typed
 
 
@@ -177,6 +200,7 @@ def resource_tag_lists(spark, folder):
 
 # ---- compute ---------------------------------------------------------------
 
+@csv_report
 def vm_inventory(spark, folder):
     t = _t(spark, folder)
     return compute.vm_inventory(t.accounts, t.clouds, t.instances, t.resource_tags)
@@ -187,6 +211,7 @@ def vm_inventory_with_disks(spark, folder):
     return compute.vm_inventory(t.accounts, t.clouds, t.instances, t.resource_tags, t.volume_attachments)
 
 
+@csv_report
 def instance_utilization(spark, folder):
     t = _t(spark, folder)
     return compute.instance_utilization(t.accounts, t.clouds, t.cloud_catalog, t.instances, t.metric_samples)
@@ -335,9 +360,11 @@ def usage_forecast(spark, folder):
 
 # ---- Azure -----------------------------------------------------------------
 
+@csv_report
 def azure_vm_metrics(spark, folder):
     t = _t(spark, folder)
-    return azure.azure_vm_metrics(t.subscriptions, t.azure_vms, t.metric_samples, AS_OF, 14)
+    typed, _ = _parse_subscriptions(t.subscriptions)
+    return azure.azure_vm_metrics(typed, t.azure_vms, t.metric_samples, AS_OF, 14)
 
 
 def azure_vm_metrics_legacy_means(spark, folder):
@@ -350,6 +377,7 @@ def azure_vm_custom_metrics(spark, folder):
     return azure.azure_vm_custom_metrics(t.azure_vms, t.metric_samples, AS_OF, 14)
 
 
+@csv_report
 def extension_coverage(spark, folder):
     return azure.extension_coverage(_t(spark, folder).azure_vms)
 
@@ -358,6 +386,7 @@ def vms_missing_extension(spark, folder):
     return azure.extension_coverage(_t(spark, folder).azure_vms, missing_only=True)
 
 
+@csv_report
 def extension_rollout_plan(spark, folder):
     return azure.extension_rollout_plan(_t(spark, folder).azure_vms, prechecked=True)
 
@@ -396,6 +425,7 @@ def inferred_memory_percent(spark, folder):
 
 # ---- CloudWatch --------------------------------------------------------------
 
+@csv_report
 def ec2_cpu_utilization(spark, folder):
     t = _t(spark, folder)
     return cloudwatch.ec2_cpu_utilization(t.aws_inventory, t.metric_samples)
@@ -406,6 +436,7 @@ def ec2_region_summary(spark, folder):
     return cloudwatch.ec2_region_summary(t.aws_inventory, t.metric_samples)
 
 
+@csv_report
 def workspace_usage(spark, folder):
     t = _t(spark, folder)
     return cloudwatch.workspace_usage(t.aws_inventory, t.metric_samples)
@@ -430,6 +461,37 @@ def workspace_sessions(spark, folder):
     return cloudwatch.workspace_sessions(_t(spark, folder).metric_samples)
 
 
+# ---- savings ---------------------------------------------------------------
+
+def volume_idle_days(spark, folder):
+    t = _t(spark, folder)
+    return savings.volume_idle_days(t.volumes, t.volume_status_log)
+
+
+def snapshot_age_profile(spark, folder):
+    t = _t(spark, folder)
+    return savings.snapshot_age_profile(t.accounts, t.clouds, t.snapshots)
+
+
+def snapshot_retention_plan(spark, folder):
+    t = _t(spark, folder)
+    return savings.snapshot_retention_plan(t.accounts, t.clouds, t.snapshots)
+
+
+def parking_schedule(spark, folder):
+    return savings.parking_schedule(_t(spark, folder).metric_samples)
+
+
+def workspace_running_mode(spark, folder):
+    t = _t(spark, folder)
+    return savings.workspace_running_mode(t.aws_inventory, t.metric_samples)
+
+
+def rightsizing_recommendations(spark, folder):
+    t = _t(spark, folder)
+    return savings.rightsizing_recommendations(t.accounts, t.clouds, t.cloud_catalog, t.instances, t.metric_samples)
+
+
 # ---- report export ---------------------------------------------------------
 
 def report_csv_export(spark, folder):
@@ -438,48 +500,25 @@ def report_csv_export(spark, folder):
     The counts are read back from the written files, so they check the
     export itself.
     """
-    from costscope.sources.reports import write_report, write_rollout_lists
     out = run_folder(spark, "report_csv_export")
-    reports = {
-        "unattached_volumes": unattached_volumes(spark, folder),
-        "old_snapshots": old_snapshots(spark, folder),
-        "vm_inventory": vm_inventory(spark, folder),
-        "instance_utilization": instance_utilization(spark, folder),
-        "azure_vm_metrics": azure_vm_metrics(spark, folder),
-        "extension_coverage": extension_coverage(spark, folder),
-        "ec2_cpu_utilization": ec2_cpu_utilization(spark, folder),
-        "workspace_usage": workspace_usage(spark, folder),
-    }
-    written = []
-    for name, df in reports.items():
-        if write_report(df, f"{out}/{name}", name):
-            written.append(name)
-    write_rollout_lists(extension_rollout_plan(spark, folder), f"{out}/extension_rollout_plan")
-    parts = [spark.read.option("header", True).csv(f"{out}/{name}").select(
-        F.lit(name).alias("report"), F.lit(f"{out}/{name}").alias("path")) for name in written]
-    for action in ("install_then_reboot", "powered_off"):
-        path = f"{out}/extension_rollout_plan/{action}"
-        parts.append(spark.read.option("header", True).csv(path).select(
-            F.lit(f"extension_rollout_plan/{action}").alias("report"), F.lit(path).alias("path")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("report", "path").agg(F.count(F.lit(1)).alias("rows"))
+    jobs = [unattached_volumes, old_snapshots, vm_inventory, instance_utilization, azure_vm_metrics, extension_coverage,
+            extension_rollout_plan, ec2_cpu_utilization, workspace_usage]
+    paths = []
+    for job in jobs:
+        name = job.__name__
+        paths += [f"{name}{part}" for part in
+                  write_report(landed(job.rows(spark, folder), name), f"{out}/{name}", name)]
+    parts = [spark.read.option("header", True).csv(f"{out}/{path}").select(
+        F.lit(path).alias("report"), F.lit(f"{out}/{path}").alias("path")) for path in paths]
+    return reduce(DataFrame.unionByName, parts).groupBy("report", "path").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # ---- current-state tables ----------------------------------------------------
 
 def _current_table(spark, folder, name: str) -> DataFrame:
-    """Apply each export of ``name`` to a fresh current-state table, one export at a time."""
-    table = f"{run_folder(spark, 'current_' + name)}/table"
+    """Merge the landed exports of ``name`` into the table that earlier runs over this folder left."""
     exports = _t(spark, folder).__getattr__(name)
-    # Exports are identified by their exported_at instant; each one is merged
-    # separately, oldest first, as a landing job would receive them.
-    instants = [r[0] for r in exports.select("exported_at").distinct().orderBy("exported_at").collect()]
-    result = None
-    for instant in instants:
-        result = apply_export(spark, table, exports.filter(F.col("exported_at") == F.lit(instant)))
-    return result if result is not None else latest_version(exports)
+    return apply_exports(spark, f"{kept_folder(spark, 'current_' + name, folder)}/table", exports)
 
 
 def current_instances(spark, folder):

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from costscope.session import checkpoint_root
+from costscope.session import list_names
 
 RESOURCE_KEY = ("account_id", "href")
 
@@ -41,23 +42,27 @@ def merge_latest(current: DataFrame | None, export: DataFrame,
     return latest_version(combined, keys, order)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def read_version(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None before the first."""
+    done = [n for n in list_names(spark, table_path) if "_SUCCESS" in list_names(spark, f"{table_path}/{n}")]
+    return spark.read.schema(schema).parquet(f"{table_path}/{max(done)}") if done else None
 
 
-def apply_export(spark: SparkSession, table_path: str, export: DataFrame,
-                 keys: Sequence[str] = RESOURCE_KEY, order: str = "exported_at") -> DataFrame:
-    """Merge one export into the persistent current-state table at ``table_path``.
+def write_version(df: DataFrame, table_path: str) -> DataFrame:
+    """Write ``df`` as the table's next version, which readers take from the moment it is complete.
 
-    The merged table is materialised with a reliable checkpoint in the shared
-    checkpoint folder before it replaces the old files, so the write does not
-    read the path it overwrites and survives the loss of an executor.
+    ``df`` may read the current version. A write that stops halfway leaves the
+    current version in place, and the next one gets a name of its own.
     """
-    checkpoint_root(spark)
-    current = spark.read.schema(export.schema).parquet(table_path) if _has_data(spark, table_path) else None
-    merged = merge_latest(current, export, keys, order).repartition(*keys).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.schema(export.schema).parquet(table_path)
+    spark = df.sparkSession
+    last = max((int(n.split("-")[1]) for n in list_names(spark, table_path) if n.startswith("version-")), default=0)
+    path = f"{table_path}/version-{last + 1:09d}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def apply_exports(spark: SparkSession, table_path: str, exports: DataFrame,
+                  keys: Sequence[str] = RESOURCE_KEY, order: str = "exported_at") -> DataFrame:
+    """Merge any number of exports at once into the persistent current-state table at ``table_path``."""
+    current = read_version(spark, table_path, exports.schema)
+    return write_version(merge_latest(current, exports, keys, order), table_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costscope.functions.time import ts_lit
 from costscope.operators.metrics import AGENT_FIELDS, CPU_IDLE, select_samples
 from costscope.plans.common import RANGE_END, RANGE_START
 
@@ -72,25 +73,34 @@ def cpu_anomalies(samples: DataFrame, z_threshold: float = 3.0, min_hours: int =
 
 
 def usage_profile_clusters(utilization: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster instances with CPU data by (cpu_avg, cpu_max, memory_avg) with Spark ML k-means.
+    """Group instances of similar use with Spark ML k-means: those with memory data and those without, apart.
 
-    Missing memory is treated as 0 so CPU-only instances still get a family.
-    Features are standardised so percentages on different spreads weigh alike.
+    ``profile`` says which measures an instance was grouped by: 'cpu+memory'
+    or 'cpu'. Cluster numbers count within a profile. Instances without CPU
+    data are left out. Measures are standardised, so percentages that spread
+    differently weigh alike.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     data = utilization.filter(F.col("cpu_avg").isNotNull()).select(
-        "account_id", "href", "cpu_avg", "cpu_max", F.coalesce("memory_avg", F.lit(0.0)).alias("memory_avg"))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=["cpu_avg", "cpu_max", "memory_avg"], outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
-    ])
-    model = pipeline.fit(data)
-    return model.transform(data).select("account_id", "href", "cpu_avg", "cpu_max", "memory_avg",
-                                        F.col("cluster").cast("int").alias("cluster"))
+        "account_id", "href", "cpu_avg", "cpu_max", "memory_avg")
+    parts = []
+    for profile, measures in (("cpu+memory", ["cpu_avg", "cpu_max", "memory_avg"]), ("cpu", ["cpu_avg", "cpu_max"])):
+        rows = data.filter(F.col("memory_avg").isNull() == F.lit(profile == "cpu"))
+        n = min(k, rows.select(*measures).distinct().limit(k).count())
+        if n > 1:
+            pipeline = Pipeline(stages=[
+                VectorAssembler(inputCols=measures, outputCol="_raw"),
+                StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+                KMeans(featuresCol="_features", predictionCol="cluster", k=n, seed=seed),
+            ])
+            rows = pipeline.fit(rows).transform(rows)
+        else:
+            rows = rows.withColumn("cluster", F.lit(0))
+        parts.append(rows.select(*data.columns, F.lit(profile).alias("profile"), F.col("cluster").cast("int")))
+    return parts[0].unionByName(parts[1])
 
 
 def daily_usage(samples: DataFrame) -> DataFrame:
@@ -103,27 +113,30 @@ def daily_usage(samples: DataFrame) -> DataFrame:
         F.avg(F.when(~cpu, F.col("value"))).alias("mem_used"))
 
 
-def usage_forecast(samples: DataFrame, horizon_days: int = 14, min_days: int = 2) -> DataFrame:
+def usage_forecast(samples: DataFrame, as_of=RANGE_END, horizon_days: int = 14, min_days: int = 2) -> DataFrame:
     """Linear-trend forecast of daily CPU busy percent and used memory per instance.
 
     Fits an ordinary least-squares line per instance over its daily means
     (``regr_slope`` / ``regr_intercept`` aggregates, so the fit is a plain
-    partial aggregation) and projects it ``horizon_days`` past the last day.
+    partial aggregation). Every instance gets the same ``horizon_days`` days
+    from ``as_of`` on. With fewer than ``min_days`` days of data the mean goes
+    on; a series that does not exist has no forecast (null).
     """
     d = daily_usage(samples).withColumn("_x", F.datediff("day", F.lit("2000-01-01").cast("date")).cast("double"))
     fit = d.groupBy("account_id", "resource_id").agg(
         F.regr_slope("cpu_busy", "_x").alias("_cs"), F.regr_intercept("cpu_busy", "_x").alias("_ci"),
         F.regr_slope("mem_used", "_x").alias("_ms"), F.regr_intercept("mem_used", "_x").alias("_mi"),
         F.avg("cpu_busy").alias("_cm"), F.avg("mem_used").alias("_mm"),
-        F.count("cpu_busy").alias("_cn"), F.count("mem_used").alias("_mn"),
-        F.max("day").alias("_last"))
-    future = fit.withColumn("day", F.explode(F.sequence(F.date_add("_last", 1),
-                                                        F.date_add("_last", horizon_days))))
+        F.count("cpu_busy").alias("_cn"), F.count("mem_used").alias("_mn"))
+    first = F.to_date(ts_lit(as_of))
+    future = fit.withColumn("day", F.explode(F.sequence(first, F.date_add(first, horizon_days - 1))))
     x = F.datediff("day", F.lit("2000-01-01").cast("date")).cast("double")
     cpu = F.when(F.col("_cn") >= min_days, F.coalesce(F.col("_ci") + F.col("_cs") * x, F.col("_cm"))) \
         .otherwise(F.col("_cm"))
     mem = F.when(F.col("_mn") >= min_days, F.coalesce(F.col("_mi") + F.col("_ms") * x, F.col("_mm"))) \
         .otherwise(F.col("_mm"))
+    # greatest and least pass over nulls, so they only see forecasts that exist.
     return future.select("account_id", "resource_id", "day",
-                         F.least(F.greatest(cpu, F.lit(0.0)), F.lit(100.0)).alias("cpu_busy_forecast"),
-                         F.greatest(mem, F.lit(0.0)).alias("mem_used_forecast"))
+                         F.when(cpu.isNotNull(), F.least(F.greatest(cpu, F.lit(0.0)), F.lit(100.0)))
+                         .alias("cpu_busy_forecast"),
+                         F.when(mem.isNotNull(), F.greatest(mem, F.lit(0.0))).alias("mem_used_forecast"))

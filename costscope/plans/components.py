@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costscope.operators.linked import connected_components
 from costscope.operators.versions import latest_version
-from costscope.session import checkpoint_root
 
 
 def resource_graph(instances: DataFrame, volumes: DataFrame, snapshots: DataFrame,
                    attachments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, undirected edges) of current resources, all keyed within an account."""
+    """(nodes, links) of current resources, all keyed within an account."""
     inst = latest_version(instances).select("account_id", "href")
     vols = latest_version(volumes).select("account_id", "cloud_href", "href")
     snaps = latest_version(snapshots).select("account_id", "cloud_href", "href", "parent_volume_href")
@@ -24,41 +24,21 @@ def resource_graph(instances: DataFrame, volumes: DataFrame, snapshots: DataFram
     par = snaps.join(v, (snaps["account_id"] == v["account_id"]) & (snaps["cloud_href"] == v["cloud_href"])
                      & (F.lower(snaps["parent_volume_href"]) == v["_lh"]), "inner") \
                .select(snaps["account_id"], snaps["href"].alias("src"), v["dst"])
-    directed = att.unionByName(par)
-    edges = directed.unionByName(directed.select("account_id", F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .filter(F.col("src") != F.col("dst")).distinct()
-    return nodes, edges
+    return nodes, att.unionByName(par)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every node with the smallest href of its component (min-label propagation).
+def resource_dependency_components(instances, volumes, snapshots, attachments) -> DataFrame:
+    """Every current resource with the smallest href it is linked to, and how many resources are.
 
-    Each round sends every node's label to its neighbours and keeps the
-    smallest; the loop stops when no label changes. Rounds are cut from the
-    lineage with a reliable checkpoint in the shared checkpoint folder. The
-    number of rounds grows with the component diameter, not the data size.
+    Links are followed over any distance; a resource without links stands alone.
     """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("account_id", "href", F.col("href").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        sent = edges.join(labels.select("account_id", F.col("href").alias("src"), "label"), ["account_id", "src"]) \
-            .groupBy("account_id", F.col("dst").alias("href")).agg(F.min("label").alias("_nb"))
-        lower = F.coalesce(F.col("_nb") < F.col("label"), F.lit(False))
-        new = labels.join(sent, ["account_id", "href"], "left").select(
-            "account_id", "href", F.when(lower, F.col("_nb")).otherwise(F.col("label")).alias("label"),
-            lower.alias("_changed")).checkpoint()
-        changed = new.filter(F.col("_changed")).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
-
-
-def resource_dependency_components(instances, volumes, snapshots, attachments) -> DataFrame:
-    nodes, edges = resource_graph(instances, volumes, snapshots, attachments)
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("account_id", "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, ["account_id", "label"]).select(
-        "account_id", "href", F.col("label").alias("component_id"), "component_size")
+    nodes, links = resource_graph(instances, volumes, snapshots, attachments)
+    ends = links.select(F.struct("account_id", F.col("src").alias("href")).alias("a"),
+                        F.struct("account_id", F.col("dst").alias("href")).alias("b"))
+    found = connected_components(ends).select("node.account_id", "node.href",
+                                              F.col("component.href").alias("component_id"))
+    labels = nodes.join(found, ["account_id", "href"], "left") \
+        .withColumn("component_id", F.coalesce("component_id", "href"))
+    sizes = labels.groupBy("account_id", "component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, ["account_id", "component_id"]).select(
+        "account_id", "href", "component_id", "component_size")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -58,3 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def kept_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder below the checkpoint root where a job keeps its table for one source from run to run."""
+    return f"{checkpoint_root(spark)}/{name}/kept-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any storage that Spark can reach; none if the folder does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []

@@ -6,9 +6,13 @@ task or the driver handles the whole report.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costscope.plans.azure import EXT_NOT_INSTALLED
+
 NA = "N/A"
 
 # Output header of each report column, in report order: (column, header).
@@ -70,6 +74,7 @@ REPORT_HEADERS: dict[str, list[tuple[str, str]]] = {
 UNQUOTED = {"ec2_cpu_utilization", "workspace_usage"}
 # Reports that write nothing at all when they have no rows.
 SKIP_WHEN_EMPTY = {"unattached_volumes", "old_snapshots", "vm_inventory", "instance_utilization"}
+ROLLOUT_LISTS = ("install_then_reboot", "powered_off")
 # Percent columns shown with two decimals, 'N/A' when unknown.
 PERCENT_COLUMNS = {"cpu_max", "cpu_avg", "memory_max", "memory_avg"}
 AZURE_METRIC_COLUMNS = {"avg_cpu", "max_cpu", "avg_mem_used_pct", "avg_mem_used_gb", "max_mem_used_gb"}
@@ -89,39 +94,53 @@ def render(df: DataFrame, report: str) -> DataFrame:
         if report == "instance_utilization" and name in PERCENT_COLUMNS:
             c = F.coalesce(F.format_string("%.2f", c), F.lit(NA))
         elif report == "azure_vm_metrics" and name in AZURE_METRIC_COLUMNS:
-            c = F.when(F.col("status") == "OK", F.coalesce(F.col(name).cast("string"), F.lit(NA))) \
-                 .otherwise(F.col("status"))
+            # Each cell stands for itself: a VM may have memory data and no CPU data.
+            c = F.when(F.col("status") == EXT_NOT_INSTALLED, F.col("status")) \
+                 .otherwise(F.coalesce(c.cast("string"), F.lit(NA)))
         elif dtype == "boolean" and report == "extension_coverage":
             c = F.when(c, F.lit("True")).otherwise(F.lit("False"))
         cols.append(c.cast("string").alias(header))
+    if report == "azure_vm_metrics":
+        cols += [F.when(F.col("status") == EXT_NOT_INSTALLED, F.col("status"))
+                 .otherwise(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(NA))).alias(c)
+                 for c in df.columns if c.startswith("Avg-")]
     return df.select(*cols)
 
 
-def write_report(df: DataFrame, path: str, report: str) -> bool:
-    """Write ``df`` as the CSV report ``report`` under ``path``; returns whether anything was written.
+def with_custom_means(df: DataFrame, means: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The Azure VM report with one ``Avg-<counter>`` column per requested counter, for ``write_report``."""
+    wide = means.groupBy("resource_id").pivot("metric", list(names)).agg(F.first("average"))
+    return df.join(wide.select("resource_id", *[F.col(f"`{n}`").alias(f"Avg-{n}") for n in names]), "resource_id", "left")
 
-    Quoted reports quote every cell and double inner quotes; leading and
-    trailing white space of cells is kept.
-    """
-    if report in SKIP_WHEN_EMPTY and df.isEmpty():
-        return False
-    out = df
-    if report == "ec2_cpu_utilization":
-        out = out.sortWithinPartitions("region", "instance_id", "period_start")
-    quoted = report not in UNQUOTED
-    (render(out, report).write.mode("overwrite")
+
+def _write_csv(df: DataFrame, path: str, report: str) -> None:
+    (render(df, report).write.mode("overwrite")
         .option("header", True)
-        .option("quoteAll", quoted)
+        .option("quoteAll", report not in UNQUOTED)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .csv(path))
-    return True
 
 
-def write_rollout_lists(plan: DataFrame, folder: str) -> None:
-    """The rollout plan as its two lists: install-then-reboot and powered-off VMs."""
-    for action in ("install_then_reboot", "powered_off"):
-        write_report(plan.filter(F.col("action") == action), f"{folder}/{action}", "extension_rollout_plan")
+def write_report(df: DataFrame, path: str, report: str) -> list[str]:
+    """Write ``df`` as the CSV report ``report`` under ``path``; returns the folders written, relative to ``path``.
+
+    Quoted reports quote every cell and double inner quotes; leading and
+    trailing white space of cells is kept. The rollout plan becomes two lists,
+    install-then-reboot and powered-off VMs. Some reports write nothing when
+    they have no rows.
+    """
+    if report in SKIP_WHEN_EMPTY and df.isEmpty():
+        return []
+    if report == "extension_rollout_plan":
+        for action in ROLLOUT_LISTS:
+            _write_csv(df.filter(F.col("action") == action), f"{path}/{action}", report)
+        return [f"/{action}" for action in ROLLOUT_LISTS]
+    if report == "ec2_cpu_utilization":
+        # All periods of an instance go to one part, in time order.
+        df = df.repartition("region", "instance_id").sortWithinPartitions("region", "instance_id", "period_start")
+    _write_csv(df, path, report)
+    return [""]

@@ -68,6 +68,7 @@ SCHEMAS: dict[str, StructType] = {
     "metric_samples": _struct(("resource_id", S), ("source", S), ("namespace", S), ("metric", S),
                               ("ts", TS), ("value", DoubleType()), ("account_id", S), ("region", S),
                               ("received_at", TS)),
+    "volume_status_log": _struct(("account_id", S), ("href", S), ("status", S), ("exported_at", TS)),
 }
 
 SAMPLE_COLUMNS = [f.name for f in SCHEMAS["metric_samples"].fields]

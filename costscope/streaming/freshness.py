@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from costscope.functions.time import ts_lit
-from costscope.session import checkpoint_root
+from costscope.operators.versions import read_version, write_version
 from costscope.streaming.feed import sample_stream
 
 STATE_SCHEMA = StructType([
@@ -29,22 +29,11 @@ def latest_per_series(samples: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"), F.max("received_at").alias("last_received_at"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(
-        jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
 def upsert_state(updates: DataFrame, state_path: str) -> None:
-    spark = updates.sparkSession
-    checkpoint_root(spark)
-    merged = updates
-    if _exists(spark, state_path):
-        merged = spark.read.schema(STATE_SCHEMA).parquet(state_path).unionByName(updates)
-    merged = latest_per_series(merged.withColumnRenamed("last_ts", "ts")
-                               .withColumnRenamed("last_received_at", "received_at")).checkpoint()
-    merged.write.mode("overwrite").parquet(state_path)
+    known = read_version(updates.sparkSession, state_path, STATE_SCHEMA)
+    merged = updates if known is None else known.unionByName(updates)
+    write_version(latest_per_series(merged.withColumnRenamed("last_ts", "ts")
+                                    .withColumnRenamed("last_received_at", "received_at")), state_path)
 
 
 def start_freshness(spark: SparkSession, source_path: str, state_path: str, checkpoint_path: str,
@@ -62,4 +51,6 @@ def series_freshness(state: DataFrame, stale_before="2024-06-30T00:00:00+00:00")
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(state_path)
+    """The newest complete state; no rows before the first batch."""
+    state = read_version(spark, state_path, STATE_SCHEMA)
+    return spark.createDataFrame([], STATE_SCHEMA) if state is None else state

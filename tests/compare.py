@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["accounts", "clouds", "cloud_catalog", "subscriptions", "instances", "volumes", "snapshots",
-          "resource_tags", "volume_attachments", "azure_vms", "aws_inventory", "metric_samples"]
+          "resource_tags", "volume_attachments", "azure_vms", "aws_inventory", "metric_samples",
+          "volume_status_log"]
 
 
 def norm(v):

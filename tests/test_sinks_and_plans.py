@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from costscope import jobs
-from costscope.operators.versions import apply_export
+from costscope.operators.versions import apply_exports, read_version, write_version
 from costscope.sources.reports import REPORT_HEADERS, write_report
 from costscope.sources.schemas import SCHEMAS
 from costscope.sources.subscriptions import parse_subscriptions
@@ -46,15 +47,27 @@ def test_current_table_is_order_free_and_idempotent(spark, sf_small):
     exports = spark.read.schema(SCHEMAS["instances"]).parquet(f"{sf_small}/instances.parquet")
     instants = sorted(r[0] for r in exports.select("exported_at").distinct().collect())
     base = tempfile.mkdtemp(prefix="current-")
+    tables = []
     for order, name in ((instants, "fwd"), (list(reversed(instants)) + instants[-1:], "rev")):
         for i in order:
-            res = apply_export(spark, f"{base}/{name}", exports.filter(F.col("exported_at") == F.lit(i)))
-    fwd = spark.read.parquet(f"{base}/fwd").select("account_id", "href", "state", "exported_at")
-    rev = spark.read.parquet(f"{base}/rev").select("account_id", "href", "state", "exported_at")
-    assert sorted(map(tuple, fwd.collect())) == sorted(map(tuple, rev.collect()))
+            res = apply_exports(spark, f"{base}/{name}", exports.filter(F.col("exported_at") == F.lit(i)))
+        tables.append(sorted(map(tuple, res.select("account_id", "href", "state", "exported_at").collect()), key=str))
+    at_once = apply_exports(spark, f"{base}/once", exports).select("account_id", "href", "state", "exported_at")
+    assert tables[0] == tables[1] == sorted(map(tuple, at_once.collect()), key=str)
     assert res.count() == exports.select("account_id", "href").distinct().count()
 
 
+def test_table_survives_a_write_that_stops_halfway(spark):
+    base = tempfile.mkdtemp(prefix="versions-")
+    first = spark.createDataFrame([(1, "a")], "id int, name string")
+    write_version(first, base)
+    os.makedirs(f"{base}/version-000000002")  # a version without its mark of completion
+    assert read_version(spark, base, first.schema).collect() == first.collect()
+    second = read_version(spark, base, first.schema).unionByName(spark.createDataFrame([(2, "b")], first.schema))
+    write_version(second, base)
+    assert sorted(r.id for r in read_version(spark, base, first.schema).collect()) == [1, 2]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
