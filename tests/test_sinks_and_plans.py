@@ -82,7 +82,7 @@ def test_plans_stay_in_the_jvm_and_never_cross_join(spark, sf_small):
 
 def test_sample_filters_reach_the_scan(spark, sf_small):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    df = jobs.instance_utilization(spark, sf_small)
+    df = jobs.instance_utilization.rows(spark, sf_small)
     plan = _plan(df)
     assert "EqualTo(source,agent)" in plan and "LessThan(ts," in plan
     # Only the columns the aggregate needs are read from the samples.
