@@ -33,10 +33,11 @@ from costscope.operators.scope import (
 )
 from costscope.operators.tags import tag_lists
 from costscope.operators.versions import apply_exports, latest_version
-from costscope.plans import analytics, azure, cloudwatch, components, compute, quality, savings, storage
+from costscope.plans import analytics, azure, cloudwatch, components, compute, costs, quality, savings, storage
 from costscope.plans.common import AS_OF, RANGE_END, RANGE_START, SNAPSHOT_CUTOFF
 from costscope.session import kept_folder, run_folder
 from costscope.sources.reports import write_report
+from costscope.sources.responses import metric_points, provider_resources
 from costscope.sources.subscriptions import parse_subscriptions as _parse_subscriptions
 from costscope.sources.tables import Tables
 
@@ -492,6 +493,43 @@ def rightsizing_recommendations(spark, folder):
     return savings.rightsizing_recommendations(t.accounts, t.clouds, t.cloud_catalog, t.instances, t.metric_samples)
 
 
+@csv_report
+def monthly_savings_report(spark, folder):
+    t = _t(spark, folder)
+    rows = landed(costs.monthly_savings(t.accounts, t.clouds, t.cloud_catalog, t.instances, t.volumes, t.snapshots,
+                                        t.resource_tags, t.metric_samples, t.price_list), "monthly_savings_report")
+    costs.savings_totals(rows).write.parquet(f"{run_folder(spark, 'monthly_savings_report')}/totals")
+    return rows
+
+
+def cost_allocation_by_tag(spark, folder):
+    t = _t(spark, folder)
+    return costs.cost_allocation(t.clouds, t.cloud_catalog, t.instances, t.volumes, t.snapshots, t.resource_tags,
+                                 t.price_list)
+
+
+# ---- provider responses ----------------------------------------------------
+
+def provider_metric_landing(spark, folder):
+    """Points of all metric responses; unreadable responses go to a table of their own."""
+    points, rejected = metric_points(_t(spark, folder).api_responses)
+    rejected.write.parquet(f"{run_folder(spark, 'provider_metric_landing')}/quarantine")
+    return points
+
+
+def provider_inventory_landing(spark, folder):
+    """Current list of what the providers report; unreadable responses go to a table of their own."""
+    resources, rejected = provider_resources(_t(spark, folder).api_responses)
+    rejected.write.parquet(f"{run_folder(spark, 'provider_inventory_landing')}/quarantine")
+    return resources
+
+
+def inventory_reconciliation(spark, folder):
+    t = _t(spark, folder)
+    resources, _ = provider_resources(t.api_responses)
+    return costs.inventory_reconciliation(t.clouds, t.instances, resources)
+
+
 # ---- report export ---------------------------------------------------------
 
 def report_csv_export(spark, folder):

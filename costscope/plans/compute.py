@@ -99,14 +99,19 @@ def instance_utilization(accounts, clouds, catalog, instances, samples, start=RA
                             drop_zeros).select(*UTILIZATION_COLUMNS)
 
 
+def idle_instance_rows(accounts, clouds, catalog, instances, samples, threshold: float = 10.0,
+                       start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Utilization rows of operational instances whose peak CPU stays below ``threshold`` percent."""
+    rows = utilization_rows(accounts, clouds, catalog, instances, samples, start, end)
+    return rows.filter(F.coalesce(equals_ci("state", "operational"), F.lit(False))
+                       & F.col("cpu_max").isNotNull() & (F.col("cpu_max") < F.lit(float(threshold))))
+
+
 def idle_instances(accounts, clouds, catalog, instances, samples, threshold: float = 10.0,
                    start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Operational instances whose peak CPU stays below ``threshold`` percent."""
-    rows = utilization_rows(accounts, clouds, catalog, instances, samples, start, end)
-    return rows.filter(F.coalesce(equals_ci("state", "operational"), F.lit(False))
-                       & F.col("cpu_max").isNotNull() & (F.col("cpu_max") < F.lit(float(threshold)))) \
-               .select("account_id", "href", "instance_name", "instance_type", "cpu_max", "cpu_avg",
-                       "memory_max", "metric_days")
+    return idle_instance_rows(accounts, clouds, catalog, instances, samples, threshold, start, end).select(
+        "account_id", "href", "instance_name", "instance_type", "cpu_max", "cpu_avg", "memory_max", "metric_days")
 
 
 def available_series(instances: DataFrame) -> DataFrame:

@@ -62,6 +62,10 @@ REPORT_HEADERS: dict[str, list[tuple[str, str]]] = {
     "extension_rollout_plan": [
         ("vm_name", "VmName"), ("resource_group", "ResourceGroupName"), ("subscription_id", "SubscriptionId"),
     ],
+    "monthly_savings_report": [
+        ("category", "Category"), ("account_id", "Account_ID"), ("cloud_href", "Cloud_Href"), ("href", "Href"),
+        ("unit_price", "Unit_Price"), ("monthly_cost", "Monthly_Cost"),
+    ],
     "ec2_cpu_utilization": [
         ("instance_id", "instance_id"), ("cpu_avg", "cpu_avg"), ("cpu_max", "cpu_max"), ("region", "region"),
     ],

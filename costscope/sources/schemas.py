@@ -69,6 +69,10 @@ SCHEMAS: dict[str, StructType] = {
                               ("ts", TS), ("value", DoubleType()), ("account_id", S), ("region", S),
                               ("received_at", TS)),
     "volume_status_log": _struct(("account_id", S), ("href", S), ("status", S), ("exported_at", TS)),
+    "price_list": _struct(("cloud_href", S), ("kind", S), ("name", S), ("unit", S), ("price", DoubleType()),
+                          ("valid_from", TS)),
+    "api_responses": _struct(("response_id", S), ("kind", S), ("scope", S), ("resource_id", S), ("metric", S),
+                             ("start_at", TS), ("fetched_at", TS), ("body", S)),
 }
 
 SAMPLE_COLUMNS = [f.name for f in SCHEMAS["metric_samples"].fields]
