@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,29 +146,30 @@ BOOT_DEVICES = [("azurerm", "osDisk"), ("google", "persistent-disk-0"), ("aws",
                 ("ec2", "/dev/sda1")]
 
 
-def data_disk_counts(instances: DataFrame, clouds: DataFrame, attachments: DataFrame) -> DataFrame:
-    """Attached disks per instance other than the cloud's boot device; 0 without attachments.
+def with_data_disks(instances: DataFrame, clouds: DataFrame, attachments: DataFrame) -> DataFrame:
+    """``instances`` with ``data_disks``: attached disks other than the cloud's boot device; 0 without attachments.
 
-    Attachments are counted per (account_id, instance_href) on the map side
-    first, so the join with instances carries one row per instance.
+    Attachments are first counted per instance, all of them and those of each
+    boot device name, so one row per instance is joined, and once.
     """
-    boot = None
-    for prefix, device in BOOT_DEVICES:
-        boot = (F.when(starts_with_ci("_cloud", prefix), F.lit(device.lower())) if boot is None
-                else boot.when(starts_with_ci("_cloud", prefix), F.lit(device.lower())))
-    clouds_boot = clouds.select("account_id", "cloud_href", F.col("display_name").alias("_cloud")) \
-                        .dropDuplicates(["account_id", "cloud_href"]) \
-                        .select("account_id", "cloud_href", boot.alias("_boot"))
-    att = attachments.select("account_id", "href", "instance_href", "device_id").distinct()
-    # The boot device depends on the instance's cloud, so attachments are
-    # matched to the instance first; counting with a null-safe comparison
-    # keeps null device ids in the count.
-    inst_keys = instances.select("account_id", "href", "cloud_href").join(
-        clouds_boot, ["account_id", "cloud_href"], "left")
-    counted = att.join(inst_keys, (att["account_id"] == inst_keys["account_id"])
-                       & (att["instance_href"] == inst_keys["href"]), "inner") \
-        .groupBy(inst_keys["account_id"], inst_keys["href"]) \
-        .agg(F.count_if(~F.coalesce(F.lower(att["device_id"]) == F.col("_boot"), F.lit(False)))
-             .alias("data_disks"))
-    return instances.select("account_id", "href").join(counted, ["account_id", "href"], "left") \
-               .select("account_id", "href", F.coalesce("data_disks", F.lit(0)).cast("bigint").alias("data_disks"))
+    devices = {device.lower() for _, device in BOOT_DEVICES}
+    device = F.lower("device_id")
+    counts = attachments.select("account_id", "href", "instance_href", "device_id").distinct().groupBy(
+        F.col("account_id").alias("_d_acct"), F.col("instance_href").alias("_d_href")).agg(
+        F.count(F.lit(1)).alias("_all"), F.create_map(*[x for d in sorted(devices) for x in (
+            F.lit(d), F.count_if(device == d))]).alias("_boots"))
+    boot = reduce(lambda found, rule: found.when(starts_with_ci("_cloud", rule[0]), F.lit(rule[1].lower())),
+                  BOOT_DEVICES, F.when(F.lit(False), F.lit("")))
+    names = clouds.select("account_id", "cloud_href", F.col("display_name").alias("_cloud")) \
+        .dropDuplicates(["account_id", "cloud_href"]).select("account_id", "cloud_href", boot.alias("_boot"))
+    joined = instances.join(names, ["account_id", "cloud_href"], "left")
+    joined = joined.join(counts, (joined["account_id"] == counts["_d_acct"]) & (joined["href"] == counts["_d_href"]), "left")
+    booted = F.coalesce(F.try_element_at("_boots", F.col("_boot")), F.lit(0))
+    return joined.withColumn("data_disks", F.coalesce(F.col("_all") - booted, F.lit(0))) \
+        .drop("_boot", "_d_acct", "_d_href", "_all", "_boots")
+
+
+def data_disk_counts(instances: DataFrame, clouds: DataFrame, attachments: DataFrame) -> DataFrame:
+    """``account_id, href, data_disks`` of each instance."""
+    return with_data_disks(instances, clouds, attachments).select("account_id", "href", "data_disks")
+

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costscope.functions.text import NOT_AVAILABLE, equals_ci, join_spaces, list_contains_ci
-from costscope.operators.enrich import data_disk_counts, instance_type_lookup, managed_disk_flag
+from costscope.operators.enrich import instance_type_lookup, managed_disk_flag, with_data_disks
 from costscope.operators.metrics import CPU_IDLE, MEMORY_USED, POINTS_PER_DAY, agent_series_stats
 from costscope.operators.scope import account_cloud_dimension
 from costscope.operators.tags import with_tag_text
@@ -45,8 +45,7 @@ def vm_inventory(accounts, clouds, instances, tags, attachments: DataFrame | Non
     """
     inst = reachable_instances(accounts, clouds, instances)
     if attachments is not None:
-        counts = data_disk_counts(inst, clouds, attachments)
-        inst = inst.join(counts, ["account_id", "href"], "left").withColumn(
+        inst = with_data_disks(inst, clouds, attachments).withColumn(
             "number_of_attached_disks", F.col("data_disks").cast("string")).drop("data_disks")
     else:
         inst = inst.withColumn("number_of_attached_disks", F.lit(NOT_AVAILABLE))
