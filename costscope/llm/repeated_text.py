@@ -110,27 +110,33 @@ def fragments(documents: DataFrame, length: int) -> DataFrame:
 
 def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order, and each suffix's place in it, by doubling; the suffixes must end up different."""
-    n, span = len(symbols), 1
-    rank = symbols.astype(np.int64)
+    n, bits = len(symbols), int(symbols.max() + 1).bit_length()
+    key, span = symbols.astype(np.int64) + 1, 1
+    while (span + 1) * bits < 63 and span < n:  # as many symbols as one number holds
+        key <<= bits
+        key[:n - span] |= symbols[span:] + 1
+        span += 1
     while True:
-        after = np.zeros(n, np.int64)
-        after[:n - span] = rank[span:] + 1
-        key = rank * (int(rank.max()) + 2) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         in_order = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.append(False, in_order[1:] != in_order[:-1]))
-        span *= 2
         if rank[order[-1]] == n - 1:
             return order, rank
+        key = rank * (n + 1)
+        key[:n - span] += rank[span:] + 1
+        span *= 2
 
 
 def repeated_strings(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places (in the texts joined with one mark after each) of all strings that occur twice, and their group."""
     joined = np.concatenate([np.append(t.astype(np.int64) + len(texts), i) for i, t in enumerate(texts)])
     order, rank = suffix_order(joined)
+    order, rank = order.astype(np.int32), rank.astype(np.int32)
     before = joined[order - 1]              # the Burrows-Wheeler transform
-    at = np.flatnonzero(joined[order] >= len(texts))
+    # Strings grow towards the front, so only bytes with room before them can end one of full length.
+    ends = np.concatenate([np.arange(len(t) + 1) >= length - 1 for t in texts])
+    at = np.flatnonzero(ends[order] & (joined[order] >= len(texts)))
     group = joined[order[at]]
     for size in range(1, length + 1):
         if size > 1:
@@ -269,7 +275,7 @@ def repeated_stretches(documents: DataFrame, length: int = 100, crowd: int = 200
     return later.unionByName(searched).unionByName(hashed)
 
 
-def _cut(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _cut(length: int, texts: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
@@ -283,17 +289,20 @@ def _cut(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFram
                     np.add.at(steps, np.minimum(np.asarray(starts) + strings + length - 1, len(raw)), -1)
                     gone = np.cumsum(steps[:-1]) > 0
                 spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
-                rows.append((len(raw), int(gone.sum()), spans, hashlib.sha256(raw[~gone].tobytes()).hexdigest(),
-                             raw[~gone].tobytes().decode("utf-8", "ignore")))
+                kept = raw[~gone].tobytes()
+                rows.append((len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(),
+                             kept.decode("utf-8", "ignore") if texts else None))
             out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+            if not texts:
+                out = out.drop(columns="kept_text")
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
     return run
 
 
-def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_text`` of every document.
+def without_repeats(documents: DataFrame, length: int = 100, texts: bool = True) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and, with ``texts``, ``kept_text`` of every document.
 
     A byte of the UTF-8 text is removed if a string of ``length`` bytes around
     it also starts earlier: in a document with a smaller ``doc_id``, or earlier
@@ -306,10 +315,10 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     gone = repeated_stretches(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("s"))
     joined = _with_texts(documents, gone, "left").select("doc_id", "packed", F.col("s.start").alias("starts"),
                                                          F.col("s.strings").alias("strings"))
-    return joined.mapInPandas(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, "
-                                            "kept_sha256 string, kept_text string")
+    return joined.mapInPandas(_cut(length, texts), "doc_id long, n_bytes long, n_removed long, n_spans long, "
+                                                   "kept_sha256 string" + ", kept_text string" * texts)
 
 
 def repeated_text_removal(spark, folder: str) -> DataFrame:
     """What removing repeated strings of 100 bytes leaves of each document of the corpus."""
-    return without_repeats(read(spark, folder, "documents")).drop("kept_text")
+    return without_repeats(read(spark, folder, "documents"), texts=False)

@@ -54,6 +54,8 @@ def test_removal_matches_the_definition(spark, crowd, monkeypatch):
     got = repeated_text.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows, 100)
     assert len(got) == len(rows)
+    kept = {r.doc_id: r.kept_text for r in got}
+    assert kept[204] == "short" and kept[202] == "" and kept[209] == "" and kept[207] == "a" * 99
 
 
 def test_backward_extension_finds_all_repeats():
