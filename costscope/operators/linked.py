@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m"))
         up = (both.where(F.col("v") > F.col("u")).join(lowest, "u")
-              .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+              .select(F.col("v").alias("u"), F.least("u", "m").alias("v")))
         lowest = up.groupBy("u").agg(F.min("v").alias("m"))
         down = (up.join(lowest, "u").where(F.col("v") != F.col("m"))
                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
