@@ -44,21 +44,29 @@ _LEVELS = _RANDOM.integers(0, 2**63, 8, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def anchors(raw: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the anchor of each string of ``length`` bytes in ``raw``."""
+def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """The smallest or largest of every ``width`` neighbours."""
+    span, h = 1, values
+    while span * 2 <= width:
+        h = best(h[:-span], h[span:])
+        span *= 2
+    return best(h[:len(h) - (width - span)], h[width - span:])
+
+
+def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the anchor of each string of ``length`` bytes in ``raw``, and of each place that is one."""
     if len(raw) < length:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     h, span = _BYTE_VALUES[0][raw], 1
     for factor in _LEVELS[:GRAM.bit_length() - 1]:
         h = h[:-span] * factor + h[span:]
         span *= 2
     h ^= h >> np.uint64(29)
     h *= _LEVELS[7]
-    width, span = length - GRAM + 1, 1
-    while span * 2 <= width:
-        h = np.minimum(h[:-span], h[span:])
-        span *= 2
-    return np.minimum(h[:len(h) - (width - span)], h[width - span:])
+    width = length - GRAM + 1
+    found = _sliding(h, width, np.minimum)
+    edge = np.zeros(width - 1, np.uint64)
+    return found, h[h == _sliding(np.concatenate([edge, found, edge]), width, np.maximum)]
 
 
 class Digests:
@@ -84,28 +92,35 @@ def _bytes(text: str | None) -> bytes:
 
 
 def fragments(documents: DataFrame, length: int) -> DataFrame:
-    """``anchor, digest, doc_id, start, strings``: all strings of the corpus as stretches with one anchor."""
+    """``anchor, digest, doc_id, start, strings, again``: all strings of the corpus as stretches with one anchor.
+
+    ``again`` says that the anchor lies at several places of the document, so
+    that even one stretch may hold a string twice.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = Digests()
         for batch in batches:
             parts = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 raw = np.frombuffer(_bytes(text.as_py()), np.uint8)
-                found = anchors(raw, length)
+                found, places = anchors(raw, length)
                 if not len(found) or doc_id is None:
                     continue
                 cuts = np.concatenate([[0], np.flatnonzero(found[1:] != found[:-1]) + 1, [len(found)]])
                 if np.diff(cuts).max() > MOST_STRINGS:
                     cuts = np.concatenate([np.arange(a, b, MOST_STRINGS) for a, b in zip(cuts, cuts[1:])] + [cuts[-1:]])
                 starts, ends = cuts[:-1], cuts[1:]
+                values, times = np.unique(places, return_counts=True)
+                again = times[np.searchsorted(values, found[starts])] > 1
                 parts.append((found[starts].view(np.int64), digests.of(raw, starts, ends + length - 1).view(np.int64),
-                              np.full(len(starts), doc_id), starts.astype(np.int32), (ends - starts).astype(np.int32)))
+                              np.full(len(starts), doc_id), starts.astype(np.int32), (ends - starts).astype(np.int32),
+                              again))
             for at in range(0, len(parts), 500):
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts[at:at + 500])],
-                                                 ["anchor", "digest", "doc_id", "start", "strings"])
+                                                 ["anchor", "digest", "doc_id", "start", "strings", "again"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "anchor long, digest long, doc_id long, start int, strings int")
+        run, "anchor long, digest long, doc_id long, start int, strings int, again boolean")
 
 
 def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,17 +258,17 @@ def repeated_stretches(documents: DataFrame, length: int = 100, crowd: int = 200
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM}")
     found = fragments(documents, length)
-    # A stretch of more strings than one anchor can serve holds its anchor twice.
-    twice = found.groupBy("anchor").agg(
-        F.sum(F.when(F.col("strings") > length - GRAM + 1, 2).otherwise(1)).alias("n")).where("n > 1").select("anchor")
+    twice = found.groupBy("anchor").agg(F.sum(F.when(F.col("again"), 2).otherwise(1)).alias("n")) \
+        .where("n > 1").select("anchor")
     shared = landed(found.join(twice, "anchor", "left_semi"), "repeated")
     same = ["anchor", "digest", "strings"]
-    firsts = landed(shared.groupBy(*same).agg(F.min(F.struct("doc_id", "start")).alias("first")), "repeated")
+    firsts = landed(shared.groupBy(*same).agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.max("again").alias("again")), "repeated")
     later = shared.join(firsts, same).where(F.struct("doc_id", "start") != F.col("first")) \
         .select("doc_id", "start", "strings")
 
-    variants = firsts.groupBy("anchor").agg(F.count("*").alias("variants"), F.max("strings").alias("longest")) \
-        .where((F.col("variants") > 1) | (F.col("longest") > length - GRAM + 1))
+    variants = firsts.groupBy("anchor").agg(F.count("*").alias("variants"), F.max("again").alias("again")) \
+        .where((F.col("variants") > 1) | F.col("again")).drop("again")
     wanted = firsts.join(variants, "anchor").select("first.doc_id", F.struct(
         "anchor", "first.start", "strings", (F.col("variants") > crowd).alias("crowded")).alias("w")) \
         .groupBy("doc_id").agg(F.collect_list("w").alias("wanted"))

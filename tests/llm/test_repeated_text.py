@@ -42,6 +42,8 @@ def corpus():
     rows += [(200, "ab" * 700, "x"), (201, "b" + "ab" * 90, "x"), (202, None, None), (203, "", "x"), (204, "short", "x"),
              (205, long, "x"), (206, long, "x"), (207, "a" * 99, "x"), (208, "a" * 100, "x"), (209, "a" * 101, "x"),
              (210, "\0" * 250, "x")]
+    # Repeats with a short period, cut by other text on both sides.
+    rows += [(300 + i, text(i % 7) + text(2)[:9 + i % 5] * (9 + i % 9) + text(i % 11), "x") for i in range(60)]
     rnd.shuffle(rows)
     return rows
 
