@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costscope.llm.tables import read
@@ -40,19 +40,50 @@ FEATURES = ["length", "digits", "capitals", "switches", "common_pairs", "distinc
             "credential_word", "public_word", "known_opening", "hex_only"]
 
 
+def _places(text: Column, value: Column) -> Column:
+    """Blocks of ``at, before``: every occurrence of ``value`` in ``text``, from one pass over the text between them.
+
+    An array is copied whenever something is added to it, so places are
+    gathered in blocks of 200, for texts that repeat a value very often.
+    """
+    quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+    def state(at: Column, before: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), before.alias("before"), found.alias("found"))
+
+    def place(so_far: Column, piece: Column) -> Column:
+        at = so_far["at"] + F.length(piece)
+        before = F.right(F.concat(so_far["before"], piece), F.lit(40))
+        here = F.array(F.struct(at.alias("at"), before.alias("before")))
+        return state(at + F.length(value), F.right(F.concat(before, value), F.lit(40)), F.concat(so_far["found"], here))
+
+    def block(so_far: Column, pieces: Column) -> Column:
+        none = F.array().cast("array<struct<at: int, before: string>>")
+        return F.transform(F.array(F.aggregate(pieces, state(so_far["at"], so_far["before"], none), place)),
+                           lambda b: state(b["at"], b["before"], F.concat(so_far["found"], F.array(b["found"]))))[0]
+
+    def blocks(between: Column) -> Column:
+        count = F.size(between) - 1
+        return F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1)), F.lit(200)),
+                           lambda i: F.slice(between, i, F.least(F.lit(200), count - i + 1)))
+
+    start = state(F.lit(1), F.lit(""), F.array().cast("array<array<struct<at: int, before: string>>>"))
+    # The array of one element names the pieces, so that the text is split once and not for each block.
+    return F.transform(F.array(F.split(text, quoted)),
+                       lambda between: F.aggregate(blocks(between), start, block, lambda end: end["found"]))[0]
+
+
 def candidates(documents: DataFrame) -> DataFrame:
-    """``value, at, before`` of each distinct candidate of a row, beside the row's other columns but ``text``.
+    """``value, at, before`` of each occurrence of a candidate in a row, beside the row's other columns but ``text``.
 
-    ``at`` is the first place of the value, counted from 1, and ``before`` the
+    ``at`` is the place of the occurrence, counted from 1, and ``before`` the
     40 characters ahead of it. Null and empty texts have no candidates.
     """
     found = F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit(LONG_STRING), F.lit(0)),
                                       F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1))))
     rest = [c for c in documents.columns if c not in ("text", "value", "at", "before")]
-    placed = documents.select(*rest, "text", F.explode(found).alias("value")) \
-        .withColumn("at", F.expr("instr(text, value)"))
-    return placed.select(*rest, "value", "at", F.expr("substring(text, greatest(1, at - 40), least(40, at - 1))")
-                         .alias("before"))
+    placed = documents.select(*rest, "text", F.explode(found).alias("value"))
+    return placed.select(*rest, "value", F.inline(F.flatten(_places(F.col("text"), F.col("value")))))
 
 
 def _count(value: str, pattern: str) -> Column:
@@ -128,10 +159,14 @@ def train(spark: SparkSession, findings: DataFrame | None = None) -> PipelineMod
 
 
 def find_secrets(documents: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """``doc_id, value, at, score`` of each distinct string of a document that the forest takes for a credential."""
+    """``doc_id, value, at, score`` of each place of a document where a credential stands.
+
+    A string that the forest takes for a credential at one place is one at
+    every place of the document; ``score`` is the highest of them.
+    """
     scored = model.transform(with_features(candidates(documents.select("doc_id", "text"))))
-    return scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= threshold) \
-        .select("doc_id", "value", "at", "score")
+    highest = F.max(vector_to_array("probability")[1]).over(Window.partitionBy("doc_id", "value"))
+    return scored.select("doc_id", "value", "at", highest.alias("score")).where(F.col("score") >= threshold)
 
 
 def redacted(documents: DataFrame, model: PipelineModel, mark: str = "[removed]") -> DataFrame:
