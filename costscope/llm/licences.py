@@ -6,6 +6,9 @@ document into a short sequence of sentence identifiers. A licence is found
 where that sequence runs through one of its rules in order. The longest rule
 wins, so the three-clause BSD licence is not also reported as the two-clause
 one.
+
+Short notices ("This project is licensed under the MIT License") and licence
+fields (``SPDX-License-Identifier: MIT``) are read by the names in them.
 """
 
 from __future__ import annotations
@@ -63,9 +66,21 @@ SENTENCES = {
     "cc0": "Licensed under CC0 1.0",
 }
 
+# The GNU notices, in which the version follows a comma or a semicolon.
+GNU_TERMS = {
+    f"{short}-{version}-or-later": [
+        f"you can redistribute it and/or modify it under the terms of the GNU {name}General Public License as published by "
+        f"the Free Software Foundation{mark} either version {version.removesuffix('.0')} of the License, or (at your option) "
+        "any later version" for mark in ",;"]
+    for short, name, versions in (("GPL", "", ("2.0", "3.0")), ("LGPL", "Lesser ", ("2.1", "3.0")),
+                                  ("LGPL", "Library ", ("2.0",)), ("AGPL", "Affero ", ("3.0",)))
+    for version in versions
+}
+SENTENCES |= {f"{licence}{k}": text for licence, texts in GNU_TERMS.items() for k, text in enumerate(texts)}
+
 # Licences by SPDX identifier, each with the sentence sequences that state it.
 RULES = {
-    "Apache-2.0": [["apache-short"], ["apache-notice", "apache-use"],
+    "Apache-2.0": [["apache-short"], ["apache-notice"], ["apache-notice", "apache-use"],
                    ["apache-notice", "apache-use", "apache-copy", "apache-as-is"]],
     "MIT": [["mit-short"], ["mit-licensed"], ["mit-grant", "mit-notice"], ["mit-grant", "mit-notice", "mit-as-is"]],
     "ISC": [["isc-grant"]],
@@ -82,6 +97,50 @@ RULES = {
     "CC-BY-NC-4.0": [["cc-by-nc"]],
     "CC0-1.0": [["cc0"]],
 }
+for _licence, _texts in GNU_TERMS.items():
+    RULES[_licence] = RULES.get(_licence, []) + [[f"{_licence}{k}"] for k in range(len(_texts))]
+
+# Names of licences in notices, as lower-case words without marks. The first that fits counts.
+NAMES = {
+    "AGPL": "(?:gnu )?(?:affero general public licen[sc]e|affero gpl|agpl)",
+    "LGPL": "(?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lesser gpl|lgpl)",
+    "GPL": "(?:gnu )?(?:general public licen[sc]e|gpl)",
+    "Apache": "apache(?: software)?",
+    "MPL": "mozilla public licen[sc]e|mpl",
+    "EPL": "eclipse public licen[sc]e|epl",
+    "CC0": "cc ?0|creative commons (?:zero|cc0|0)",
+    "CC-BY-NC-SA": "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)",
+    "CC-BY-NC-ND": "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?)",
+    "CC-BY-NC": "(?:cc|creative commons) (?:by nc|attribution non ?commercial)",
+    "CC-BY-SA": "(?:cc|creative commons) (?:by sa|attribution share ?alike)",
+    "CC-BY-ND": "(?:cc|creative commons) (?:by nd|attribution no ?deriv(?:ative)?s?(?: works)?)",
+    "CC-BY": "(?:cc|creative commons) (?:by|attribution)",
+    "BSD-3-Clause": "(?:3|three) clause bsd|bsd (?:3|three) clause|(?:new|modified|revised) bsd",
+    "BSD-2-Clause": "(?:2|two) clause bsd|bsd (?:2|two) clause|simplified bsd|freebsd",
+    "BSD": "bsd",
+    "MIT": "mit|expat",
+    "ISC": "isc",
+    "BSL": "boost software licen[sc]e",
+    "Zlib": "zlib",
+    "Unlicense": "(?:the )?unlicense",
+}
+UNVERSIONED = {"BSD-3-Clause", "BSD-2-Clause", "BSD", "MIT", "ISC", "Zlib", "Unlicense"}
+# Words before a name, and between the names of a choice of licences.
+FILLING = ("the|a|an|terms|conditions|of|and|or|either|both|one|following|at|your|option|licen[sc]es?|international|"
+           "unported|public|permissive|free|open|source|standard|v|version")
+NAME = re.compile(rf"(?:(?:{FILLING}) )*?(?:{'|'.join(f'({n})' for n in NAMES.values())})(?![a-uw-z])"
+                  r"(?:(?: licen[sc]e| public| international| version)* ?v?(?P<major>\d)(?: (?P<minor>\d))?\b(?! clause))?"
+                  r"(?P<later>(?: of the licen[sc]e)? or (?:at your option )?(?:any )?(?:later|newer))?\b ?")
+# A gap between two words of a sentence: white space, quotes, brackets and comment marks.
+GAP = r"[^\w.!?;:]{1,40}"
+VERBS = ("(?:re)?licen[sc]ed|released|(?:re)?distributed?|available|published|provided|shared|offered|covered|governed|"
+         "modify")
+NOTICE = re.compile(rf"(?:covered|governed){GAP}by\b|(?:{VERBS})(?:{GAP}\w+){{0,4}}?{GAP}under\b")
+DENIED = re.compile(r"(?:\bnot|n['’]t|\bnever|\bno longer|\bpreviously|\bformerly)\s+(?:be\s+|been\s+)?$")
+FIELD = re.compile(r"\b(spdx-license-identifier|licen[sc]e)[ \t\"'*]*:[ \t\"'*]*([^\n]{1,300})")
+# An SPDX expression, and the identifiers in it. What follows WITH is an exception, not a licence.
+EXPRESSION = re.compile(r"[( ]*[\w.+-]+[) ]*(?:\b(?:and|or|with) [( ]*[\w.+-]+[) ]*)*")
+SPDX = re.compile(r"(?<![\w.+-])(?<!with )(?!(?:and|or|with)\b)[a-z0-9][\w.+-]*")
 
 # A sentence ends at . ! ? ; or : before white space, or at an empty line. Single line breaks lie within sentences.
 SENTENCE = re.compile(r"(?:[^.!?;:\n]|[.!?;:](?!\s|$)|\n(?!\s*\n))+")
@@ -94,54 +153,90 @@ def normalised(text: str, start: int, end: int, most: int | None = None) -> str:
     return " ".join(islice(dropwhile(str.isdigit, words), most))
 
 
+def named(words: str) -> list[str]:
+    """The licences that ``words`` begin with. One whose version is left open goes by the name of its family."""
+    out, at = [], 0
+    while found := NAME.match(words, at):
+        name = list(NAMES)[next(k for k in range(len(NAMES)) if found[k + 1])]
+        major = found["major"] or ("1" if name in ("CC0", "BSL") else None)
+        if major and name not in UNVERSIONED:
+            name += f"-{major}.{found['minor'] or 0}" + ("-or-later" if found["later"] and "GPL" in name else "")
+        out.append(name)
+        at = found.end()
+    return out
+
+
 class Recogniser:
     """Licence rules, ready to be looked for in texts."""
 
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: dict[str, list[list[str]]] = RULES):
-        self.known: dict[str, str] = {}
-        for name, text in sentences.items():
-            whole = (normalised(text, *m.span()) for m in SENTENCE.finditer(text))
-            self.known |= {words: f"{name}/{part}" for part, words in enumerate(filter(None, whole))}
-        parts: dict[str, list[str]] = defaultdict(list)
-        for identifier in self.known.values():
-            parts[identifier.split("/")[0]].append(identifier)
+        parts = {name: [w for m in SENTENCE.finditer(text) if (w := normalised(text, *m.span()))]
+                 for name, text in sentences.items()}
+        self.known = {words for whole in parts.values() for words in whole}
         self.rules = defaultdict(list)
         for licence, ways in rules.items():
             for way in ways:
-                sequence = tuple(i for name in way for i in parts[name])
+                sequence = tuple(words for name in way for words in parts[name])
                 self.rules[sequence[0]].append((sequence, licence))
         for ways in self.rules.values():
             ways.sort(key=lambda r: (-len(r[0]), r[1]))
-        self.openings = {" ".join(words.split(" ")[:2]) for words in self.known}
+        openings = {GAP.join(map(re.escape, words.split(" ")[:2])) for words in self.known}
+        self.opening = re.compile(rf"\b(?=(?:{'|'.join(sorted(openings))}|{VERBS})\b)")
         self.longest = max((words.count(" ") + 1 for words in self.known), default=0)
+        self.spdx = {licence.lower(): licence for licence in [*rules, *UNVERSIONED]}
+
+    def sequence(self, text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int, int]]]:
+        """``words, start, end`` of each known sentence, and ``licence, start, end, 1`` of each short notice.
 
-    def sequence(self, text: str) -> list[tuple[str, int, int]]:
-        """``identifier, start, end`` of each known sentence. One may also begin in a later line of a sentence."""
-        out = []
-        for found in SENTENCE.finditer(text):
-            start, end = found.span()
-            while 0 <= start < end:
-                if normalised(text, start, end, 2) in self.openings:
-                    identifier = self.known.get(normalised(text, start, end, self.longest + 1))
-                    if identifier:
-                        out.append((identifier, WORD.search(text, start).start(), end))
-                        break
-                start = text.find("\n", start, end) + 1 or -1
-        return out
+        Both may begin after other words of a sentence.
+        """
+        sentences, notices = [], []
+        low = text.replace("İ", "i").lower()
+        end = done = 0
+        for found in self.opening.finditer(low):
+            start = found.start()
+            if start < done or DENIED.search(low, max(0, start - 30), start):
+                continue
+            if start >= end:
+                end = SENTENCE.match(low, start).end()
+            words = normalised(low, start, end, self.longest + 1)
+            if words in self.known:
+                sentences.append((words, start, end))
+                done = end
+            elif notice := NOTICE.match(low, start, end):
+                rest = re.sub(r"(?<=\d)\+", " or later ", low[notice.end():min(end, notice.end() + 400)])
+                licences = named(" ".join(WORD.findall(rest)) + " ")
+                notices += [(licence, start, end, 1) for licence in licences]
+                done = end if licences else done
+        return sentences, notices + list(self.fields(text, low))
+
+    def fields(self, text: str, low: str) -> Iterator[tuple[str, int, int, int]]:
+        """``licence, start, end, 1`` of each licence in an SPDX line or a field named licence."""
+        for field in FIELD.finditer(low):
+            if field[1].startswith("spdx"):
+                expression = EXPRESSION.match(low, field.start(2), field.end(2))
+                for name in SPDX.finditer(low, *expression.span()) if expression else ():
+                    written = re.sub(r"(?i)-only$", "", re.sub(r"\+$", "-or-later", text[name.start():name.end()]))
+                    yield self.spdx.get(written.lower(), written), field.start(), name.end(), 1
+            else:
+                rest = re.sub(r"(?<=\d)\+", " or later ", field[2])
+                for licence in named(" ".join(WORD.findall(rest)) + " "):
+                    yield licence, field.start(), field.end(), 1
 
     def licences(self, text: str | None) -> Iterator[tuple[str, int, int, int]]:
-        """``licence, start, end, sentences`` of each rule that the text runs through, without overlaps."""
-        found = self.sequence(text or "")
+        """``licence, start, end, sentences`` of each rule that the text runs through and of each notice, by place."""
+        found, hits = self.sequence(text or "")
         names = tuple(f[0] for f in found)
         at = 0
         while at < len(names):
             for sequence, licence in self.rules.get(names[at], ()):
                 if names[at:at + len(sequence)] == sequence:
-                    yield licence, found[at][1], found[at + len(sequence) - 1][2], len(sequence)
+                    hits.append((licence, found[at][1], found[at + len(sequence) - 1][2], len(sequence)))
                     at += len(sequence)
                     break
             else:
                 at += 1
+        yield from sorted(hits, key=lambda hit: hit[1])
 
 
 def find_licences(documents: DataFrame, recogniser: Recogniser | None = None) -> DataFrame:

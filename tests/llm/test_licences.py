@@ -18,6 +18,26 @@ def test_each_rule_is_found_in_its_text(licence):
         assert text[found[0][1]:].startswith(licences.SENTENCES[rule[0]][:20])
 
 
+@pytest.mark.parametrize("text, licences", [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("Foo is licensed under the [MIT License](LICENSE) - see the file for details.", ["MIT"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("All texts are available under the Creative Commons Attribution-ShareAlike License 3.0; see there.", ["CC-BY-SA-3.0"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("The code is distributed under the terms of the GNU LGPL v2.1 or later.", ["LGPL-2.1-or-later"]),
+    ("It is released under the AGPLv3.", ["AGPL-3.0"]), ("It is released under the GPL-3.0+.", ["GPL-3.0-or-later"]),
+    ("Distributed under the 3-clause BSD license.", ["BSD-3-Clause"]), ("It is available under the GPL.", ["GPL"]),
+    ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR mit */", ["GPL-2.0", "MIT"]),
+    ("# SPDX-License-Identifier: LGPL-2.1+\nimport os", ["LGPL-2.1-or-later"]),
+    ("Name: foo\nLicense: Apache 2.0\nAuthor: MIT", ["Apache-2.0"]),
+    ("Copyright 2020 A. Person " + licences.SENTENCES["isc-grant"] + ".", ["ISC"]),
+    ("It is not licensed under the MIT License.", []), ("The report was published by MIT Press under the title X.", []),
+    ("It was provided by Apache helicopters.", []), ("The driver lost his license: points mean a ban.", []),
+])
+def test_usual_wordings(text, licences):
+    assert [f[0] for f in RECOGNISER.licences(text)] == licences
+
+
 def test_layout_does_not_matter():
     text = ("Copyright 2020 A. Person\n * Redistribution  and use in source and binary\n * forms, with or without modification,"
             " are permitted provided that\n * the following conditions are met:\n * 1. Redistributions of source code must"
