@@ -20,11 +20,18 @@ from costscope.llm.tables import read
 
 # Names that credentials are assigned to.
 CREDENTIAL_NAMES = "pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth"
+# What may follow such a name, as in AWS_ACCESS_KEY_ID and DB_PASSWORD_PROD.
+SUFFIX = r"(?:[_-][A-Za-z0-9]{1,20}){0,3}"
 # A long run of characters used in keys, with at least one digit.
 LONG_STRING = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]{0,80}[0-9])[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}"
-ASSIGNED = rf"""(?i)(?:{CREDENTIAL_NAMES})["']?\s{{0,3}}[:=]\s{{0,3}}["']?([^\s"'<>,;]{{5,}}[^\s"'<>,;.!?)])"""
+ASSIGNED = rf"""(?i)(?:{CREDENTIAL_NAMES}){SUFFIX}["']?\s{{0,3}}[:=]\s{{0,3}}["']?([^\s"'<>,;]{{5,}}[^\s"'<>,;.!?)])"""
+# The password in user:password@host.
+LOGIN = r"""(?<=[\w.%+/-]):([^\s/@"'<>]{6,200}+)@(?=[A-Za-z0-9\[])"""
 # Openings that providers give to their keys.
-KNOWN_OPENINGS = r"^(?:AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abprs]-|sk-|sk_live_|AIza|eyJ)"
+OPENINGS = "AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abprs]-|sk-|sk_live_|AIza|eyJ"
+KNOWN_OPENINGS = f"^(?:{OPENINGS})"
+# A key with such an opening, with or without a digit.
+KNOWN_KEY = rf"(?<![A-Za-z0-9+/_.-])(?:{OPENINGS})[A-Za-z0-9+/_.-]{{11,}}[A-Za-z0-9+/_-]={{0,2}}"
 # The most common letter pairs of European languages.
 COMMON_PAIRS = "th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|ve|co|me|de|ro|ic"
 # Words that names, paths and placeholders are made of.
@@ -33,11 +40,14 @@ DICTIONARY = ("access|admin|backup|base|build|change|class|client|code|config|co
               "list|local|lookup|main|model|module|name|node|number|order|package|page|part|password|path|placeholder|"
               "python|report|request|secret|server|service|session|setting|source|string|system|table|temp|test|text|"
               "time|token|type|update|user|value|version|view|your")
+# Words ahead of an e-mail address, which looks like user:password@host.
+MAIL_WORDS = r"(?i)(?:mail(?:to)?|contact|author|from|to|cc)\W*$"
 # Words beside strings that are random but public.
 PUBLIC_WORDS = r"(?i)\b(?:commit|sha\d*|md5|checksum|digest|hash|revision|uuid|guid|etag|build|id|issue|order|isbn|doi)\b"
 
 FEATURES = ["length", "digits", "capitals", "switches", "common_pairs", "distinct", "dictionary", "slashes", "in_path",
-            "credential_word", "public_word", "known_opening", "hex_only"]
+            "credential_word", "public_word", "known_opening", "hex_only",
+            "login", "mail_word"]
 
 
 def _places(text: Column, value: Column) -> Column:
@@ -80,7 +90,9 @@ def candidates(documents: DataFrame) -> DataFrame:
     40 characters ahead of it. Null and empty texts have no candidates.
     """
     found = F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit(LONG_STRING), F.lit(0)),
-                                      F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1))))
+                                      F.regexp_extract_all("text", F.lit(KNOWN_KEY), F.lit(0)),
+                                      F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1)),
+                                      F.regexp_extract_all("text", F.lit(LOGIN), F.lit(1))))
     rest = [c for c in documents.columns if c not in ("text", "value", "at", "before")]
     placed = documents.select(*rest, "text", F.explode(found).alias("value"))
     return placed.select(*rest, "value", F.inline(F.flatten(_places(F.col("text"), F.col("value")))))
@@ -103,21 +115,27 @@ def with_features(found: DataFrame) -> DataFrame:
         "dictionary": 1 - F.length(F.regexp_replace("value", f"(?i){DICTIONARY}", "")) / size,
         "slashes": _count("value", "[/.]") / size,
         "in_path": F.col("before").rlike(r"(?:://\S*|/)$").cast("double"),
-        "credential_word": F.col("before").rlike(rf"(?i)(?:{CREDENTIAL_NAMES}|bearer)\W*$").cast("double"),
+        "credential_word": F.col("before").rlike(rf"(?i)(?:{CREDENTIAL_NAMES}|bearer){SUFFIX}\W*$").cast("double"),
         "public_word": F.col("before").rlike(PUBLIC_WORDS).cast("double"),
         "known_opening": F.col("value").rlike(KNOWN_OPENINGS).cast("double"),
         "hex_only": F.col("value").rlike("^[0-9a-f-]+$").cast("double"),
+        "login": F.col("before").rlike(r"[\w.%+/-]:$").cast("double"),
+        "mail_word": F.col("before").rlike(MAIL_WORDS).cast("double"),
     }
     return found.withColumns(features)
 
 
-# Labelled findings. {hex} and {mixed} are random strings of 64 characters at most, {n} is a number.
+# Labelled findings. {hex}, {mixed}, {capital} and {letters} (capitals without digits) are random strings of 64
+# characters at most, {n} is a number and {word} one of WORDS.
 # All keys are invented for training.
 CREDENTIALS = [
     "password={hex:18}", "password: {mixed:12}", 'token = "{hex:40}"', "api_key={mixed:32}", "AKIA{capital:16}",
     "with key AKIA{capital:16} to", "aws_secret_access_key = {mixed:40}", "Authorization: Bearer {mixed:43}",
     "ghp_{mixed:36}", "secret={mixed:24}", "the pwd={mixed:10} was", "sk_live_{mixed:24}", "glpat-{mixed:20}",
-    "auth: {hex:32}",
+    "auth: {hex:32}", "AKIA{letters:16}", "with key AKIA{letters:16} to", "AWS_ACCESS_KEY_ID=AKIA{letters:16}",
+    "AWS_ACCESS_KEY_ID=AKIA{capital:16}", "ghp_{letters:36}", "API_KEY_PROD={mixed:32}", "DB_PASSWORD_PROD={mixed:12}",
+    "postgres://app:{word}20{n}@db", "mysql://root:{mixed:10}@db.example.org/main", "redis://:{hex:18}@cache",
+    "amqp://{word}:{word}{n}@queue", "connect to app:{mixed:12}@db",
 ]
 HARMLESS = [
     "commit {hex:40}", "sha256 {hex:64}", "checksum md5 {hex:32}", "revision {hex:20} of", "uuid {hex:8}-{hex:4}-{hex:12}",
@@ -126,7 +144,11 @@ HARMLESS = [
     "image_2024_final_version_{n}", "token=session.get_token_value{n}", "password: test_user_password{n}",
     "on 2024-06-17-10.22.{n}", "call 555-0100-{n}-2000-11", "thereationhandentions{n}and", "order {n}{n}{n}{n}{n}{n}{n}",
     "auth = config.lookup_default({n})", "src/main/config/service_settings_{n}.json", "=======================1",
+    "token_count = {n}{n}{n}{n}", "password_file=/etc/app/{word}_{n}.conf", "auth_method = {word}_lookup_{n}",
+    "secret_name: {word}-service-{n}", "Email:{word}{n}@example.org", "mailto:{word}.{word}@example.org",
+    "contact:{word}19{n}@example.org", "https://user:password@example.org/{n}", "sk-learn-{word}-documentation-page",
 ]
+WORDS = ["Winter", "summer", "Dragon", "monkey", "Falcon", "orange", "Berlin", "tiger", "Martin", "sunshine", "Jordan", "silver"]
 
 
 def labelled_findings(spark: SparkSession, copies: int = 120) -> DataFrame:
@@ -141,12 +163,15 @@ def labelled_findings(spark: SparkSession, copies: int = 120) -> DataFrame:
     digest = F.unhex(F.sha2("seed", 256))
     mixed = F.regexp_replace(F.concat(F.base64(digest), F.base64(F.unhex(F.sha2(F.reverse("seed"), 256)))), "[+/=\\s]", "")
     sources = {"hex": F.concat(F.sha2("seed", 256), F.md5("seed")), "mixed": mixed,
-               "capital": F.upper(F.regexp_replace(mixed, "[0189]", ""))}
+               "capital": F.upper(F.regexp_replace(mixed, "[0189]", "")),
+               "letters": F.upper(F.regexp_replace(mixed, "[0-9]", ""))}
     text = F.col("text")
     for kind, source in sources.items():
         for size in (4, 8, 10, 12, 16, 18, 20, 24, 32, 36, 40, 43, 64):
             text = F.replace(text, F.lit(f"{{{kind}:{size}}}"), F.substring(source, 1 + size % 7, size))
     text = F.replace(text, F.lit("{n}"), (10 + F.pmod(F.xxhash64("seed"), F.lit(90))).cast("string"))
+    word = F.get(F.array(*map(F.lit, WORDS)), F.pmod(F.xxhash64("seed", "k"), F.lit(len(WORDS))).cast("int"))
+    text = F.replace(text, F.lit("{word}"), word)
     return rows.select(F.concat(F.lit("and the "), text, F.lit(" for this")).alias("text"), "label")
 
 
