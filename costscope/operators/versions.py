@@ -42,7 +42,7 @@ def merge_latest(current: DataFrame | None, export: DataFrame,
     return latest_version(combined, keys, order)
 
 
-def read_version(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame | None:
+def read_version(spark: SparkSession, table_path: str, schema: StructType | str) -> DataFrame | None:
     """The newest complete version of a versioned table, or None before the first."""
     done = [n for n in list_names(spark, table_path) if "_SUCCESS" in list_names(spark, f"{table_path}/{n}")]
     return spark.read.schema(schema).parquet(f"{table_path}/{max(done)}") if done else None
