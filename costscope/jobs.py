@@ -445,7 +445,7 @@ def workspace_usage(spark, folder):
 
 def workspace_usage_all_regions(spark, folder):
     t = _t(spark, folder)
-    return cloudwatch.workspace_usage(t.aws_inventory, t.metric_samples, region=None, match_region=True)
+    return cloudwatch.workspace_usage(t.aws_inventory, t.metric_samples, region=None)
 
 
 def workspace_usage_full_range(spark, folder):

@@ -60,21 +60,20 @@ def ec2_region_summary(aws_inventory: DataFrame, samples: DataFrame, as_of=AS_OF
 
 
 def workspace_usage(aws_inventory: DataFrame, samples: DataFrame, as_of=AS_OF, days: int = 30,
-                    region: str | None = "us-east-1", period_seconds: int | None = PERIOD_SECONDS,
-                    match_region: bool = False) -> DataFrame:
+                    region: str | None = "us-east-1", period_seconds: int | None = PERIOD_SECONDS) -> DataFrame:
     """UserConnected statistics per WorkSpace of the earliest period holding data.
 
     ``region=None`` covers all regions; ``period_seconds=None`` takes the
-    whole look-back as one period. With ``match_region`` a sample must carry
-    the workspace's region as well as its id.
+    whole look-back as one period. A sample counts only if it carries the
+    workspace's region as well as its id.
     """
     start, end = minus_days(as_of, days), minus_days(as_of, 0)
-    keys = ("region", "resource_id") if match_region else ("resource_id",)
-    stats = cloudwatch_periods(samples, "UserConnected", start, end, period_seconds, keys)
+    keys = ["region", "resource_id"]
+    stats = cloudwatch_periods(samples, "UserConnected", start, end, period_seconds)
     first = stats.groupBy(*keys).agg(
         F.min_by(F.struct("average", "sum", "maximum", "minimum"), F.col("period_start")).alias("_s"))
     ids = aws_ids(aws_inventory, "workspace", region)
-    j = ids.join(first, list(keys), "left")
+    j = ids.join(first, keys, "left")
     return j.select("region", F.col("resource_id").alias("workspace_id"),
                     F.col("_s.average").alias("average"), F.col("_s.sum").alias("sum"),
                     F.col("_s.maximum").alias("maximum"), F.col("_s.minimum").alias("minimum"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from costscope.functions.time import ts_lit
 from costscope.operators.versions import read_version, write_version
-from costscope.streaming.feed import sample_stream
+from costscope.streaming.feed import table_stream
 
 STATE_SCHEMA = StructType([
     StructField("resource_id", StringType()), StructField("metric", StringType()),
@@ -38,7 +38,7 @@ def upsert_state(updates: DataFrame, state_path: str) -> None:
 
 def start_freshness(spark: SparkSession, source_path: str, state_path: str, checkpoint_path: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    stream = latest_per_series(sample_stream(spark, source_path, max_files_per_trigger))
+    stream = latest_per_series(table_stream(spark, source_path, max_files_per_trigger))
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path) \
         .foreachBatch(lambda df, bid: upsert_state(df, state_path))
     writer = writer.trigger(availableNow=True) if available_now else writer

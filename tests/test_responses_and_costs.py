@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 
 from costscope import jobs
+from costscope.operators.daily import DailyTable
+from costscope.operators.versions import read_version
 from costscope.plans import costs
+from costscope.session import kept_folder
 from costscope.sources.responses import metric_points, provider_resources
 from costscope.sources.schemas import SCHEMAS
+from costscope.streaming import jobs as stream_jobs
+from costscope.streaming.responses import REJECTED
 
 UTC = dt.timezone.utc
 T0, T1 = dt.datetime(2024, 6, 1, tzinfo=UTC), dt.datetime(2024, 6, 2, tzinfo=UTC)
@@ -35,6 +41,37 @@ def test_points_of_three_services(spark):
     assert sorted(int(r.response_id) for r in rejected.collect()) == list(range(4, 11))
 
 
+def test_only_one_complete_object_is_a_response(spark):
+    body = '{"MetricValues": [{"Timestamp": "2024-06-01T00:00:00Z", "Average": 1.5}]}'
+    good = [body, "\n\t " + body + " \n", '{"other": {"a": [1]}, ' + body[1:]]
+    bad = [body + " x", body + body, body + "," + body, body + "]", "[" + body + "]", body[:-1], body + "}",
+           body.replace('"', "'"), body[:-1] + ', "n": NaN}', '{"MetricValues": null}', '{"MetricValues": "x"}',
+           body + ', "x": {}', '"text"', "1", " "]
+    points, rejected = metric_points(responses(
+        spark, [("azure_metric", "s", f"vm{i}", "mem", None, T0, b) for i, b in enumerate(good + bad)]))
+    assert sorted(r.resource_id for r in points.collect()) == ["vm0", "vm1", "vm2"]
+    assert sorted(r.body for r in rejected.collect()) == sorted(bad)
+
+
+def test_responses_in_any_order_and_number_of_runs_give_the_same_tables(spark, odd_dir):
+    base = tempfile.mkdtemp(prefix="responses-")
+    table = spark.read.schema(SCHEMAS["api_responses"]).parquet(f"{odd_dir}/api_responses.parquet")
+    parts = table.randomSplit([1.0] * 4, seed=3)
+    path = f"{base}/api_responses.parquet"
+    for part in [*parts[::-1], parts[2]]:  # newest rows are not last, and one part arrives twice
+        part.repartition(2).write.mode("append").parquet(path)
+        got = stream_jobs.provider_response_ingest(spark, base)
+    points, rejected = metric_points(table)
+    assert sorted(map(str, got.collect())) == sorted(map(str, points.select(*got.columns).collect()))
+    state = kept_folder(spark, "provider_response_ingest", base)
+    resources, also_rejected = provider_resources(table)
+    kept = read_version(spark, f"{state}/resources", resources.schema)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, resources.select(*kept.columns).collect()))
+    aside = DailyTable(spark, f"{state}/unreadable", REJECTED).read()
+    assert sorted(r.response_id for r in aside.collect()) == \
+        sorted(r.response_id for r in rejected.unionByName(also_rejected).collect())
+
+
 def test_resources_of_three_services(spark):
     vm = ('{"value": [{"Id": "/vm", "Name": "n", "Location": "eu", "PowerState": "VM running", "OSProfile": '
           '{"WindowsConfiguration": null, "LinuxConfiguration": {"k": 1}}, "Extensions": [{"Name": "e", '
