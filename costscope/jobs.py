@@ -33,7 +33,7 @@ from costscope.operators.scope import (
 )
 from costscope.operators.tags import tag_lists
 from costscope.operators.versions import apply_exports, latest_version
-from costscope.plans import analytics, azure, cloudwatch, components, compute, costs, quality, savings, storage
+from costscope.plans import analytics, azure, cloudwatch, components, compute, costs, quality, savings, storage, usage
 from costscope.plans.common import AS_OF, RANGE_END, RANGE_START, SNAPSHOT_CUTOFF
 from costscope.session import kept_folder, run_folder
 from costscope.sources.reports import write_report
@@ -508,6 +508,31 @@ def cost_allocation_by_tag(spark, folder):
                                  t.price_list)
 
 
+# ---- daily usage -------------------------------------------------------------
+
+def cost_statement(spark, folder):
+    t = _t(spark, folder)
+    return usage.cost_statement(t.daily_usage, t.price_list)
+
+
+def savings_trend(spark, folder):
+    t = _t(spark, folder)
+    return usage.savings_trend(t.daily_usage, t.price_list)
+
+
+def reservation_coverage(spark, folder):
+    return usage.reservation_coverage(_t(spark, folder).daily_usage)
+
+
+def reservation_plan(spark, folder):
+    t = _t(spark, folder)
+    return usage.reservation_plan(t.daily_usage, t.price_list)
+
+
+def seasonal_usage_forecast(spark, folder):
+    return usage.seasonal_forecast(_t(spark, folder).daily_usage)
+
+
 # ---- provider responses ----------------------------------------------------
 
 def provider_metric_landing(spark, folder):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -71,6 +72,10 @@ SCHEMAS: dict[str, StructType] = {
     "volume_status_log": _struct(("account_id", S), ("href", S), ("status", S), ("exported_at", TS)),
     "price_list": _struct(("cloud_href", S), ("kind", S), ("name", S), ("unit", S), ("price", DoubleType()),
                           ("valid_from", TS)),
+    "daily_usage": _struct(("account_id", S), ("cloud_href", S), ("href", S), ("kind", S), ("type_name", S),
+                           ("day", DateType()), ("status", S), ("hours", DoubleType()), ("size", LongType()),
+                           ("cpu_max", DoubleType()), ("cpu_avg", DoubleType()), ("memory_avg", DoubleType()),
+                           ("created_at", TS)),
     "api_responses": _struct(("response_id", S), ("kind", S), ("scope", S), ("resource_id", S), ("metric", S),
                              ("start_at", TS), ("fetched_at", TS), ("body", S)),
 }

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["accounts", "clouds", "cloud_catalog", "subscriptions", "instances", "volumes", "snapshots",
           "resource_tags", "volume_attachments", "azure_vms", "aws_inventory", "metric_samples",
-          "volume_status_log", "price_list", "api_responses"]
+          "volume_status_log", "price_list", "api_responses", "daily_usage"]
 
 
 def norm(v):

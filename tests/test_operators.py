@@ -114,7 +114,10 @@ def test_workspace_usage_takes_earliest_period_and_nulls(spark):
     inv = spark.createDataFrame([("us-east-1", "workspace", "w1", "x", ts(2024, 7, 1)),
                                  ("us-east-1", "workspace", "w2", "x", ts(2024, 7, 1))], SCHEMAS["aws_inventory"])
     s = samples(spark, [("w1", "cloudwatch", "UserConnected", ts(2024, 6, 1, 13), 1.0, None, "us-east-1"),
-                        ("w1", "cloudwatch", "UserConnected", ts(2024, 6, 20), 0.0, None, "us-east-1")])
+                        ("w1", "cloudwatch", "UserConnected", ts(2024, 6, 20), 0.0, None, "us-east-1"),
+                        # Samples of another region, or of none, belong to other workspaces.
+                        ("w1", "cloudwatch", "UserConnected", ts(2024, 6, 1, 14), 0.0, None, "eu-west-1"),
+                        ("w2", "cloudwatch", "UserConnected", ts(2024, 6, 1, 14), 1.0, None, None)])
     got = {r.workspace_id: (r.average, r.sum) for r in workspace_usage(inv, s).collect()}
     assert got == {"w1": (1.0, 1.0), "w2": (None, None)}
 
