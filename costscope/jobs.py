@@ -35,7 +35,8 @@ from costscope.operators.tags import tag_lists
 from costscope.operators.versions import apply_exports, latest_version
 from costscope.plans import analytics, azure, cloudwatch, components, compute, costs, quality, savings, storage, usage
 from costscope.plans.common import AS_OF, RANGE_END, RANGE_START, SNAPSHOT_CUTOFF
-from costscope.session import kept_folder, run_folder
+from costscope.session import kept_folder, list_names, run_folder
+from costscope.sources.bucketed import read_buckets, write_buckets
 from costscope.sources.reports import write_report
 from costscope.sources.responses import metric_points, provider_resources
 from costscope.sources.subscriptions import parse_subscriptions as _parse_subscriptions
@@ -218,6 +219,19 @@ def instance_utilization(spark, folder):
     return compute.instance_utilization(t.accounts, t.clouds, t.cloud_catalog, t.instances, t.metric_samples)
 
 
+def bucketed_instance_utilization(spark, folder, buckets: int = 64):
+    """Instance utilization over samples that are stored by resource and day.
+
+    The samples are dealt out once per folder; every later run, and any report
+    on ``sources.bucketed.read_buckets``, aggregates them where they lie.
+    """
+    t = _t(spark, folder)
+    path = f"{kept_folder(spark, 'bucketed_samples', folder)}/{buckets}-buckets"
+    if not list_names(spark, path):
+        write_buckets(t.metric_samples, path, buckets)
+    return compute.instance_utilization(t.accounts, t.clouds, t.cloud_catalog, t.instances, read_buckets(spark, path, buckets))
+
+
 def instance_utilization_legacy_zeros(spark, folder):
     t = _t(spark, folder)
     return compute.instance_utilization(t.accounts, t.clouds, t.cloud_catalog, t.instances, t.metric_samples,

@@ -60,7 +60,9 @@ def select_samples(samples: DataFrame, source: str | None = None, metrics: Seque
         df = df.filter(F.col("metric").isin(list(metrics)))
     if start is not None and end is not None:
         df = df.filter(in_range("ts", start, end))
-    return distinct_samples(usable(df, drop_zeros), columns)
+    # Samples stored by resource and day lose their repeats in place if the day is among the columns.
+    stored_by = [c for c in ("sample_date",) if c in df.columns and c not in columns]
+    return distinct_samples(usable(df, drop_zeros), [*columns, *stored_by])
 
 
 def valid_points(samples: DataFrame) -> DataFrame:
