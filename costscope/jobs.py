@@ -507,12 +507,15 @@ def rightsizing_recommendations(spark, folder):
     return savings.rightsizing_recommendations(t.accounts, t.clouds, t.cloud_catalog, t.instances, t.metric_samples)
 
 
-@csv_report
 def monthly_savings_report(spark, folder):
+    """Monthly cost of every saving on offer; the report as CSV and its totals are written beside it."""
     t = _t(spark, folder)
+    name = "monthly_savings_report"
     rows = landed(costs.monthly_savings(t.accounts, t.clouds, t.cloud_catalog, t.instances, t.volumes, t.snapshots,
-                                        t.resource_tags, t.metric_samples, t.price_list), "monthly_savings_report")
-    costs.savings_totals(rows).write.parquet(f"{run_folder(spark, 'monthly_savings_report')}/totals")
+                                        t.resource_tags, t.metric_samples, t.price_list), name)
+    out = run_folder(spark, name)
+    write_report(rows, f"{out}/csv", name)
+    costs.savings_totals(rows).write.parquet(f"{out}/totals")
     return rows
 
 

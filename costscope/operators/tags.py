@@ -27,8 +27,8 @@ def tag_lists(tags: DataFrame) -> DataFrame:
 def with_tag_text(df: DataFrame, tags: DataFrame, href_col: str = "href",
                   out: str = "tags") -> DataFrame:
     """Attach rendered tag text to rows keyed by (account_id, href); no tags renders '""'."""
-    wanted = df.select("account_id", F.col(href_col).alias("resource_href")).distinct()
-    lists = tag_lists(tags.join(wanted, ["account_id", "resource_href"], "left_semi")).select(
+    # The tags are aggregated by the join's own keys, so their lists need no further shuffle.
+    lists = tag_lists(tags).select(
         "account_id", F.col("resource_href").alias("_tag_href"), F.col("tags").alias("_tag_list"))
     joined = df.join(lists, (df["account_id"] == lists["account_id"]) & (df[href_col] == lists["_tag_href"]),
                      "left").drop(lists["account_id"])

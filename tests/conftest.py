@@ -8,11 +8,11 @@ import time
 
 import pytest
 
+from costscope.session import build_session
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from costscope.session import build_session  # noqa: E402
-
 TABLES = ["accounts", "clouds", "cloud_catalog", "subscriptions", "instances", "volumes", "snapshots",
           "resource_tags", "volume_attachments", "azure_vms", "aws_inventory", "metric_samples"]
 

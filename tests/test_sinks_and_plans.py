@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from costscope import jobs
@@ -80,6 +81,15 @@ def test_plans_stay_in_the_jvm_and_never_cross_join(spark, sf_small):
             assert bad not in plan, (name, bad)
 
 
+@pytest.mark.parametrize("name, table", [("old_snapshots", "snapshots"), ("vm_inventory", "instances"),
+                                         ("vm_inventory_with_disks", "instances")])
+def test_an_inventory_is_scanned_once(spark, sf_small, name, table):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    job = getattr(jobs, name)
+    plan = _plan(getattr(job, "rows", job)(spark, sf_small))
+    assert len([x for x in plan.splitlines() if "FileScan" in x and f"/{table}.parquet" in x]) == 1
+
+
 def test_sample_filters_reach_the_scan(spark, sf_small):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     df = jobs.instance_utilization.rows(spark, sf_small)
