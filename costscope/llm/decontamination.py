@@ -28,7 +28,9 @@ from costscope.operators.linked import landed
 
 #: Scripts that put no spaces between words; each of their characters counts as one.
 UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿"
-WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+ANY_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+WORD = re.compile(r"\w+")
 SEED_WORDS = 5
 #: An odd factor and its inverse among 64-bit numbers.
 FACTOR = 0x9E3779B97F4A7C15
@@ -49,7 +51,8 @@ class WordHashes(dict):
         return value
 
     def of(self, text: str | None) -> np.ndarray:
-        found = WORD.findall((text or "").lower())
+        text = (text or "").lower()
+        found = (WORD_OR_CHARACTER if ANY_UNSPACED.search(text) else WORD).findall(text)
         return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
 
 
@@ -141,7 +144,7 @@ class SeedFilter:
 
     def __init__(self, found: DataFrame):
         count = found.count()
-        self.bits = min(MOST_FILTER_BITS, max(BITMAP_BITS, 2 ** (64 * count).bit_length()))
+        self.bits = min(MOST_FILTER_BITS, max(BITMAP_BITS, 2 ** (1024 * count).bit_length()))
         # Each seed sets two bits, taken from its lower and its upper half.
         place = F.explode(F.array(*[F.pmod(F.shiftrightunsigned("seed", s), F.lit(self.bits)) for s in (0, 32)]))
         maps = found.select(place.alias("at")).groupBy(F.expr(f"at div {BITMAP_BITS}").alias("block")).agg(

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,12 @@ from costscope.llm.sampling import held_out, labelled_sample
 from costscope.llm.tables import read
 
 HASH_BITS = 20
-#: Inflected forms share their first letters; the short stem also joins words of languages with short roots.
+#: Inflected forms share their first letters. The lengths, and the settings of ``fit``, had the least log loss in
+#: cross-validation among the documents that are not held out.
 STEM_LETTERS = (4, 6)
+#: How many false alarms a missed toxic text weighs as much as. Chosen in the same cross-validation, where it moved
+#: the share found from 79 to 89 % and that of clean texts reported from 0 to 0.5 %.
+MISS_WEIGHT = 5.5
 WORD = re.compile(r"\w+")
 
 
@@ -109,7 +114,8 @@ def train(sample: DataFrame, shift: float = 0.0) -> Weights:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = [(np.frombuffer(p, np.int32), int(y)) for b in batches for p, y in zip(b["places"], b["y"])]
         model = fit(sorted(rows, key=lambda r: (r[1], r[0].tobytes())))
-        yield pd.DataFrame({"place": np.append(model.places, -1), "weight": np.append(model.values, model.intercept)})
+        intercept = model.intercept + (log(MISS_WEIGHT) if rows else 0)
+        yield pd.DataFrame({"place": np.append(model.places, -1), "weight": np.append(model.values, intercept)})
 
     fitted = (sample.select(places("text").alias("places"), "y").repartition(1)
               .mapInPandas(run, "place int, weight double").toPandas())
@@ -119,7 +125,7 @@ def train(sample: DataFrame, shift: float = 0.0) -> Weights:
 
 
 def with_scores(documents: DataFrame, model: Weights) -> DataFrame:
-    """``documents`` with ``score``, the probability from 0 to 1 that the whole text is toxic."""
+    """``documents`` with ``score``, from 0 to 1, higher for texts that are likelier toxic; replaces such a column."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         dense, hashes = model.dense(), WordHashes()
