@@ -50,8 +50,30 @@ SENTENCES = {
                   "following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
                   "the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                 "promote products derived from this software without specific prior written permission",
+    # This sentence begins "Neither the name of", followed by any name.
+    "bsd-names": "nor the names of its contributors may be used to endorse or promote products derived from this software "
+                 "without specific prior written permission",
+    "bsd-names-old": "nor the names of contributors may be used to endorse or promote products derived from this software "
+                     "without specific prior written permission",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without "
+                  "specific prior written permission",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+                  "and to alter it and redistribute it freely, subject to the following restrictions",
+    "boost-grant": 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the '
+                   'software and accompanying documentation covered by this license (the "Software") to use, reproduce, '
+                   'display, distribute, execute, and transmit the Software, and to prepare derivative works of the '
+                   'Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the '
+                   'following',
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "epl1-title": "Eclipse Public License - v 1.0",
+    "epl2-title": "Eclipse Public License - v 2.0",
+    "epl-terms": 'THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE ("AGREEMENT")',
     "gpl2-short": "This work is licensed under the GNU General Public License, version 2",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3",
     "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
@@ -66,6 +88,13 @@ SENTENCES = {
     "cc0": "Licensed under CC0 1.0",
 }
 
+# The legal codes of Creative Commons, which name themselves in their first sentence.
+CC_NAMES = {"CC-BY": "", "CC-BY-SA": "-ShareAlike", "CC-BY-ND": "-NoDerivatives", "CC-BY-NC": "-NonCommercial",
+            "CC-BY-NC-SA": "-NonCommercial-ShareAlike", "CC-BY-NC-ND": "-NonCommercial-NoDerivatives"}
+SENTENCES |= {f"{licence}-4.0": "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms "
+                                f"and conditions of this Creative Commons Attribution{name} 4.0 International Public License "
+                                '("Public License")' for licence, name in CC_NAMES.items()}
+
 # The GNU notices, in which the version follows a comma or a semicolon.
 GNU_TERMS = {
     f"{short}-{version}-or-later": [
@@ -85,10 +114,18 @@ RULES = {
     "MIT": [["mit-short"], ["mit-licensed"], ["mit-grant", "mit-notice"], ["mit-grant", "mit-notice", "mit-as-is"]],
     "ISC": [["isc-grant"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
-    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
-    "GPL-2.0": [["gpl2-short"]],
+    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", last] for last in ("bsd-names", "bsd-names-old", "bsd-author")],
+    "0BSD": [["0bsd-grant"]],
+    "Zlib": [["zlib-grant"]],
+    "BSL-1.0": [["boost-grant"]],
+    "EPL-1.0": [["epl1-title", "epl-terms"]],
+    "EPL-2.0": [["epl2-title", "epl-terms"]],
+    "LGPL-2.1": [["lgpl21-title"]],
+    "LGPL-3.0": [["lgpl3-title"]],
+    "AGPL-3.0": [["agpl3-title"]],
+    "GPL-2.0": [["gpl2-short"], ["gpl2-title"]],
     "GPL-2.0-or-later": [["gpl2-terms"]],
-    "GPL-3.0": [["gpl3-short"]],
+    "GPL-3.0": [["gpl3-short"], ["gpl3-title"]],
     "GPL-3.0-or-later": [["gpl3-terms"]],
     "MPL-2.0": [["mpl-notice"]],
     "Unlicense": [["unlicense"]],
@@ -97,6 +134,8 @@ RULES = {
     "CC-BY-NC-4.0": [["cc-by-nc"]],
     "CC0-1.0": [["cc0"]],
 }
+for _licence in CC_NAMES:
+    RULES[f"{_licence}-4.0"] = RULES.get(f"{_licence}-4.0", []) + [[f"{_licence}-4.0"]]
 for _licence, _texts in GNU_TERMS.items():
     RULES[_licence] = RULES.get(_licence, []) + [[f"{_licence}{k}"] for k in range(len(_texts))]
 
@@ -131,13 +170,14 @@ FILLING = ("the|a|an|terms|conditions|of|and|or|either|both|one|following|at|you
 NAME = re.compile(rf"(?:(?:{FILLING}) )*?(?:{'|'.join(f'({n})' for n in NAMES.values())})(?![a-uw-z])"
                   r"(?:(?: licen[sc]e| public| international| version)* ?v?(?P<major>\d)(?: (?P<minor>\d))?\b(?! clause))?"
                   r"(?P<later>(?: of the licen[sc]e)? or (?:at your option )?(?:any )?(?:later|newer))?\b ?")
+FILLED = re.compile(rf"(?:(?:{FILLING}) )*")
 # A gap between two words of a sentence: white space, quotes, brackets and comment marks.
 GAP = r"[^\w.!?;:]{1,40}"
 VERBS = ("(?:re)?licen[sc]ed|released|(?:re)?distributed?|available|published|provided|shared|offered|covered|governed|"
          "modify")
 NOTICE = re.compile(rf"(?:covered|governed){GAP}by\b|(?:{VERBS})(?:{GAP}\w+){{0,4}}?{GAP}under\b")
 DENIED = re.compile(r"(?:\bnot|n['’]t|\bnever|\bno longer|\bpreviously|\bformerly)\s+(?:be\s+|been\s+)?$")
-FIELD = re.compile(r"\b(spdx-license-identifier|licen[sc]e)[ \t\"'*]*:[ \t\"'*]*([^\n]{1,300})")
+FIELD = re.compile(r"\b(spdx-license-identifier|licen[sc]e)[ \t\"'*]*:[ \t\"'*]*([^\n]+)")
 # An SPDX expression, and the identifiers in it. What follows WITH is an exception, not a licence.
 EXPRESSION = re.compile(r"[( ]*[\w.+-]+[) ]*(?:\b(?:and|or|with) [( ]*[\w.+-]+[) ]*)*")
 SPDX = re.compile(r"(?<![\w.+-])(?<!with )(?!(?:and|or|with)\b)[a-z0-9][\w.+-]*")
@@ -153,8 +193,11 @@ def normalised(text: str, start: int, end: int, most: int | None = None) -> str:
     return " ".join(islice(dropwhile(str.isdigit, words), most))
 
 
-def named(words: str) -> list[str]:
-    """The licences that ``words`` begin with. One whose version is left open goes by the name of its family."""
+def named(words: str) -> tuple[list[str], int]:
+    """The licences that ``words`` begin with, and where they end.
+
+    One whose version is left open goes by the name of its family.
+    """
     out, at = [], 0
     while found := NAME.match(words, at):
         name = list(NAMES)[next(k for k in range(len(NAMES)) if found[k + 1])]
@@ -163,7 +206,20 @@ def named(words: str) -> list[str]:
             name += f"-{major}.{found['minor'] or 0}" + ("-or-later" if found["later"] and "GPL" in name else "")
         out.append(name)
         at = found.end()
-    return out
+    return out, at
+
+
+def named_from(text: str, start: int, end: int) -> list[str]:
+    """The licences that a part of a lower-case text begins with; it is read in growing pieces, as far as they go."""
+    size = 400
+    while True:
+        stop = min(end, start + size)
+        words = " ".join(WORD.findall(re.sub(r"(?<=\d)\+", " or later ", text[start:stop]))) + " "
+        licences, used = named(words)
+        # A name, or the words before one, may go on beyond the piece.
+        if stop == end or FILLED.match(words, used).end() + 100 < len(words):
+            return licences
+        size *= 2
 
 
 class Recogniser:
@@ -204,8 +260,7 @@ class Recogniser:
                 sentences.append((words, start, end))
                 done = end
             elif notice := NOTICE.match(low, start, end):
-                rest = re.sub(r"(?<=\d)\+", " or later ", low[notice.end():min(end, notice.end() + 400)])
-                licences = named(" ".join(WORD.findall(rest)) + " ")
+                licences = named_from(low, notice.end(), end)
                 notices += [(licence, start, end, 1) for licence in licences]
                 done = end if licences else done
         return sentences, notices + list(self.fields(text, low))
@@ -219,8 +274,7 @@ class Recogniser:
                     written = re.sub(r"(?i)-only$", "", re.sub(r"\+$", "-or-later", text[name.start():name.end()]))
                     yield self.spdx.get(written.lower(), written), field.start(), name.end(), 1
             else:
-                rest = re.sub(r"(?<=\d)\+", " or later ", field[2])
-                for licence in named(" ".join(WORD.findall(rest)) + " "):
+                for licence in named_from(low, field.start(2), field.end(2)):
                     yield licence, field.start(), field.end(), 1
 
     def licences(self, text: str | None) -> Iterator[tuple[str, int, int, int]]:

@@ -23,10 +23,10 @@ CREDENTIAL_NAMES = "pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[
 # What may follow such a name, as in AWS_ACCESS_KEY_ID and DB_PASSWORD_PROD.
 SUFFIX = r"(?:[_-][A-Za-z0-9]{1,20}){0,3}"
 # A long run of characters used in keys, with at least one digit.
-LONG_STRING = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]{0,80}[0-9])[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}"
+LONG_STRING = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}"
 ASSIGNED = rf"""(?i)(?:{CREDENTIAL_NAMES}){SUFFIX}["']?\s{{0,3}}[:=]\s{{0,3}}["']?([^\s"'<>,;]{{5,}}[^\s"'<>,;.!?)])"""
-# The password in user:password@host.
-LOGIN = r"""(?<=[\w.%+/-]):([^\s/@"'<>]{6,200}+)@(?=[A-Za-z0-9\[])"""
+# The password in user:password@host. The match begins with the user, so a run of characters is read once.
+LOGIN = r"""(?<![\w.%+:-])[\w.%+-]*+:([^\s/@"'<>]{6,}+)@(?=[A-Za-z0-9\[])"""
 # Openings that providers give to their keys.
 OPENINGS = "AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abprs]-|sk-|sk_live_|AIza|eyJ"
 KNOWN_OPENINGS = f"^(?:{OPENINGS})"
@@ -197,14 +197,17 @@ def find_secrets(documents: DataFrame, model: PipelineModel, threshold: float =
 def redacted(documents: DataFrame, model: PipelineModel, mark: str = "[removed]") -> DataFrame:
     """``documents`` with every occurrence of a credential replaced by ``mark`` and ``n_chars`` brought up to date.
 
-    All rows stay; those with a null ``doc_id`` are returned as they are.
+    All rows stay. Rows that share a ``doc_id`` lose the credentials of all of
+    them; rows without one are told apart by their text.
     """
-    values = find_secrets(documents, model).groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    values = find_secrets(documents.withColumn("doc_id", key), model).groupBy(F.col("doc_id").alias("_key")).agg(
+        F.collect_set("value").alias("_secrets"))
     # Longest first, so that a value inside another one does not leave the rest of it behind.
     longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
     text = F.aggregate(longest_first, F.col("text"), lambda t, v: F.replace(t, v, F.lit(mark)))
     changed = F.col("_secrets").isNotNull()
-    joined = documents.join(values, "doc_id", "left").withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+    joined = documents.join(values, key == F.col("_key"), "left").withColumn("text", F.when(changed, text).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         joined = joined.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))

@@ -2,17 +2,17 @@
 
 A fingerprint has 64 bits. A bit is 1 if it is set in more than half of the
 hashes of the document's word shingles, so texts that share most shingles get
-fingerprints that differ in few bits.
+fingerprints that differ in few bits. Any number of bits may be allowed to differ.
 
 Pairs within ``max_bits`` are found by the pigeonhole rule: split the
 fingerprint into ``max_bits + 2`` blocks, and any such pair agrees on at least
 two whole blocks. Fingerprints are joined on pairs of blocks and their Hamming
 distance is verified. A block pair shared by very many fingerprints (texts
 built from one template) would give a number of pairs that grows with the
-square of the group. Its members are linked another way, also exact: each
-fingerprint writes down every value one bit away from itself, and itself, and
-two fingerprints are within two bits exactly if they wrote down a common value. One
-aggregate on that value links them without forming pairs.
+square of the group. For two bits its members are linked another way, also
+exact: each fingerprint writes down every value one bit away from itself, and
+itself, and two fingerprints are within two bits exactly if they wrote down a
+common value. One aggregate on that value links them without forming pairs.
 """
 
 from __future__ import annotations
@@ -70,10 +70,9 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = 2, crowded: int = 20
 
     Every two such fingerprints are connected, directly or over a third one
     that is also within ``max_bits`` of both. ``crowded`` only sets from how
-    many members a block is linked by shared neighbours instead of by pairs.
+    many members a block is linked by shared neighbours instead of by pairs;
+    that way exists for two bits alone.
     """
-    if max_bits not in (0, 2):
-        raise ValueError("max_bits must be 0 or 2")
     if max_bits == 0:
         return distinct.select(F.col("fp").alias("a"), F.col("fp").alias("b")).limit(0)
     edges = np.linspace(0, BITS, max_bits + 3).astype(int)
@@ -84,10 +83,12 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = 2, crowded: int = 20
     shared = keyed.groupBy("block", "bits").agg(F.count("*").alias("members")).where("members > 1")
     shared = landed(keyed.join(shared, ["block", "bits"]), "simhash")
 
-    few = shared.where(F.col("members") <= crowded)
+    few = shared.where(F.col("members") <= crowded) if max_bits == 2 else shared
     pairs = (few.select("block", "bits", F.col("fp").alias("a"))
              .join(few.select("block", "bits", F.col("fp").alias("b")), ["block", "bits"])
              .where((F.col("a") < F.col("b")) & (_bits_apart("a", "b") <= max_bits)).select("a", "b"))
+    if max_bits != 2:
+        return pairs
 
     many = shared.where(F.col("members") > crowded).select("fp").distinct()
     flips = [int(np.uint64(1 << i).view(np.int64)) for i in range(BITS)]
@@ -117,13 +118,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents without those that a smaller ``doc_id`` of their group stands for.
+def one_per_group(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document of each group, that with the smallest ``doc_id``.
 
-    Rows with a null ``doc_id`` cannot be told apart and stay.
+    Rows that share a ``doc_id`` count as one document. Rows without one go by
+    a hash of their text in its place, which comes after all ids below 2 ** 62.
     """
-    dropped = groups.where(F.col("doc_id") > F.col("component_id")).select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = documents.withColumn("_key", F.coalesce("doc_id", by_text))
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, max_bits)
+    dropped = groups.where(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias("_key"))
+    return keyed.join(dropped, "_key", "left_anti").dropDuplicates(["_key"]).select(*documents.columns)
 
 
 def fingerprint_groups(spark, folder: str) -> DataFrame:

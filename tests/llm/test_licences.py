@@ -31,6 +31,8 @@ def test_each_rule_is_found_in_its_text(licence):
     ("# SPDX-License-Identifier: LGPL-2.1+\nimport os", ["LGPL-2.1-or-later"]),
     ("Name: foo\nLicense: Apache 2.0\nAuthor: MIT", ["Apache-2.0"]),
     ("Copyright 2020 A. Person " + licences.SENTENCES["isc-grant"] + ".", ["ISC"]),
+    ("licensed under " + "the terms and conditions of " * 40 + "the MIT License.", ["MIT"]),
+    ("License: " + "MIT or " * 100 + "Apache 2.0", ["MIT"] * 100 + ["Apache-2.0"]),
     ("It is not licensed under the MIT License.", []), ("The report was published by MIT Press under the title X.", []),
     ("It was provided by Apache helicopters.", []), ("The driver lost his license: points mean a ban.", []),
 ])
@@ -47,6 +49,30 @@ def test_layout_does_not_matter():
     assert [f[0] for f in RECOGNISER.licences(text)] == ["BSD-2-Clause"]
 
 
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+       "conditions are met:\n\n   * Redistributions of source code must retain the above copyright notice, this list of conditions and "
+       "the following disclaimer.\n   * Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+       "and the following disclaimer\nin the documentation and/or other materials provided with the distribution.\n   * {} may be used to "
+       "endorse or promote products derived from\nthis software without specific prior written permission.\n")
+
+
+@pytest.mark.parametrize("text, licence", [
+    (BSD.format("Neither the name of Google Inc. nor the names of its\ncontributors"), "BSD-3-Clause"),
+    (BSD.format("Neither the name of the University nor the names of its contributors"), "BSD-3-Clause"),
+    (BSD.split("   * {}")[0], "BSD-2-Clause"),
+    ("zlib License\n\nThis software is provided 'as-is', without any express or implied warranty.\n\nPermission is granted to anyone to use this "
+     "software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following "
+     "restrictions:\n\n1. The origin", "Zlib"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.\n\nTHE SOFTWARE", "0BSD"),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", "GPL-3.0"),
+    ("Creative Commons Attribution 4.0 International Public License\n\nBy exercising the Licensed Rights (defined below), You accept\nand agree to be "
+     'bound by the terms and conditions of this Creative\nCommons Attribution 4.0 International Public License ("Public License"). To', "CC-BY-4.0"),
+    ('Eclipse Public License - v 2.0\n\n    THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE\n    PUBLIC LICENSE ("AGREEMENT"). ANY USE',
+     "EPL-2.0")])
+def test_openings_of_full_texts(text, licence):
+    assert [f[0] for f in RECOGNISER.licences(text)] == [licence]
+
+
 def test_order_matters_and_parts_are_no_licence():
     s = licences.SENTENCES
     assert not list(RECOGNISER.licences(f"{s['bsd-binary']}. {s['bsd-source']}. {s['bsd-grant']}."))

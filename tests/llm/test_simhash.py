@@ -30,15 +30,15 @@ def test_fingerprint_follows_its_definition(spark, text):
     assert simhash.fingerprint(text) == plain(spark, text)
 
 
-@pytest.mark.parametrize("crowded", [1, 200])
-def test_links_connect_exactly_what_all_pairs_connect(spark, crowded):
+@pytest.mark.parametrize("bits, crowded", [(2, 1), (2, 200), (0, 1), (1, 1), (3, 1), (7, 1)])
+def test_links_connect_exactly_what_all_pairs_connect(spark, bits, crowded):
     rnd = random.Random(3)
     base = [rnd.getrandbits(64) for _ in range(6)]
     fps = {b for b in base} | {b ^ (1 << rnd.randrange(64)) ^ (1 << rnd.randrange(64)) ^ (1 << rnd.randrange(64))
                                for b in base for _ in range(30)} | {0, 1, 2**64 - 1, 2**63}
     signed = [f - 2**64 if f >= 2**63 else f for f in fps]
-    links = simhash.close_fingerprints(spark.createDataFrame([(f,) for f in signed], "fp long"), 2, crowded).collect()
-    assert all(((r.a ^ r.b) & (2**64 - 1)).bit_count() <= 2 for r in links)
+    links = simhash.close_fingerprints(spark.createDataFrame([(f,) for f in signed], "fp long"), bits, crowded).collect()
+    assert all(((r.a ^ r.b) & (2**64 - 1)).bit_count() <= bits for r in links)
 
     def groups(pairs):
         label = {f: f for f in signed}
@@ -50,7 +50,7 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, crowded):
                 return label
         return label
 
-    wanted = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 2]
+    wanted = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= bits]
     assert groups([(r.a, r.b) for r in links]) == groups(wanted)
 
 
@@ -63,10 +63,10 @@ def test_groups_of_odd_rows(spark):
     assert out[5].component_id == out[3].component_id == 3
     assert out[4].component_id == out[2].component_id == 2 and out[4].fingerprint == "0" * 16
     assert out[7].component_id == 7 and out[8].component_id == 8
-    kept = simhash.keep_one_per_group(spark.createDataFrame([*rows, (None, "no id", "en")], DOCS),
-                                      simhash.near_duplicate_groups(spark.createDataFrame(rows, DOCS)))
-    assert {r.doc_id for r in kept.collect()} >= {None, 2, 3, 7, 8}
-    assert {5, 4}.isdisjoint({r.doc_id for r in kept.collect()})
+    again = [(5, text, "en"), (7, "something else entirely here", "en"), (None, text, "en"), (None, "no id", "en"), (None, "no id", "fr")]
+    kept = simhash.one_per_group(spark.createDataFrame(rows + again, DOCS)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:5]) for r in kept) == [
+        (0, "no id"), (2, "  "), (3, "WORD0"), (7, "somet"), (8, "xxxxx"), (9, "word0")]
 
 
 def test_no_documents(spark):
