@@ -29,7 +29,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: three-word shingles, up to two bits apart."""
-    return simhash.keep_one_per_group(docs, simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2))
+    return simhash.one_per_group(docs, shingle_words=3, max_bits=2)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
