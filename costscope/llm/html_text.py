@@ -27,7 +27,11 @@ BLOCKS = frozenset(
     "html body address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
-NEVER_SHOWN = frozenset("script style title noscript template iframe object svg select textarea button head".split())
+NEVER_SHOWN = frozenset("script style title noscript template iframe object svg select textarea button openbutton "
+                        "head".split())
+#: Stands for a button that nothing closes. Its label ends with the next block, as what follows is shown.
+OPEN_BUTTON = "openbutton"
+BUTTON = re.compile(r"(?i)(<(?:/(?=button))?)button\b")
 NO_END_TAG = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that an opening tag of the same group ends, unless one of the containers lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -44,6 +48,9 @@ class Node:
     signs: list[str]
     text: str | None = None
     main: bool | None = None
+    #: An element like one before it at the same place, or a text in one. A long list or many short paragraphs are one
+    #: decision of the page's author, so their signs count once.
+    again: bool = False
 
 
 def kind(nodes: list[Node], i: int) -> int:
@@ -51,7 +58,7 @@ def kind(nodes: list[Node], i: int) -> int:
     if nodes[i].text is not None:
         return 2
     signs = nodes[nodes[i].parent].signs
-    return int(signs[0] not in ("root", "tag:html", "tag:body", "tag:div") or not ARRANGING.issuperset(signs[1:]))
+    return int(signs[0].split(":")[-1] not in ("root", "html", "body", "div") or not ARRANGING.issuperset(signs[1:]))
 
 
 @dataclass
@@ -59,6 +66,19 @@ class _Open:
     tag: str
     node: int
     main: bool | None
+    #: The elements met at this place, each with those met inside it.
+    seen: dict = field(default_factory=dict)
+
+
+def with_open_buttons(html: str) -> str:
+    """``html`` with each button that is not closed before the next one named ``OPEN_BUTTON``."""
+    text, *tags = BUTTON.split(html)
+    marks = tags[::2] + ["<"]
+    out = [text]
+    for k, rest in enumerate(tags[1::2]):
+        left_open = marks[k] == "<" and marks[k + 1] == "<"
+        out += [marks[k], OPEN_BUTTON if left_open else "button", rest]
+    return "".join(out)
 
 
 class Page(HTMLParser):
@@ -72,7 +92,7 @@ class Page(HTMLParser):
         self.run: list[str] = []
         self.linked = 0
         self.in_link = False
-        self.feed(html or "")
+        self.feed(with_open_buttons(html or ""))
         self.close()
         self._end_run()
 
@@ -84,7 +104,7 @@ class Page(HTMLParser):
             share = self.linked / max(1, sum(map(len, self.run)))
             signs = ["text", f"words:{min(words.bit_length(), 6)}", f"links:{(share > 0) + (share > 0.5)}",
                      f"sentence:{text[-1] in '.!?…:'}"]
-            self.nodes.append(Node(block.node, signs, text, block.main))
+            self.nodes.append(Node(block.node, signs, text, block.main, self.nodes[block.node].again))
         self.run, self.linked = [], 0
 
     def _pop_to(self, at: int) -> None:
@@ -92,7 +112,7 @@ class Page(HTMLParser):
         del self.stack[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden and not (self.hidden == "head" and tag in BLOCKS):
+        if self.hidden and not (self.hidden in ("head", OPEN_BUTTON) and tag in BLOCKS):
             return
         self.hidden = ""
         if tag == "br":
@@ -116,12 +136,17 @@ class Page(HTMLParser):
             return
         given = dict(attrs)
         named = " ".join(given.get(a) or "" for a in ("class", "id", "role")).lower()
-        signs = [f"tag:{tag}", *{f"named:{w}" for w in WORD.findall(named)}]
+        names = {f"named:{w}" for w in WORD.findall(named)}
+        # A tag without names speaks for itself.
+        signs = [f"tag:{tag}" if names else f"plain:{tag}", *sorted(names)]
         main = {"1": True, "0": False}.get(given.get("data-main"), self.stack[-1].main)
-        self.nodes.append(Node(self.stack[-1].node, signs, None, main))
-        self.stack.append(_Open(tag, len(self.nodes) - 1, main))
+        above, like = self.stack[-1], " ".join(signs)
+        self.nodes.append(Node(above.node, signs, None, main, like in above.seen))
+        self.stack.append(_Open(tag, len(self.nodes) - 1, main, above.seen.setdefault(like, {})))
 
     def handle_endtag(self, tag: str) -> None:
+        if self.hidden == OPEN_BUTTON and tag in BLOCKS:
+            self.hidden = ""
         if self.hidden:
             if tag == self.hidden:
                 self.hidden = ""
@@ -158,7 +183,7 @@ class PageModel:
         own = []
         for node in nodes:
             ratio = 1.0
-            for sign in node.signs:
+            for sign in () if node.again else node.signs:
                 ratio *= self.signs.get(sign, 1.0)
             own.append(ratio)
         below = [1.0] * n      # ratio of the evidence in and under a node, without its own signs
@@ -186,8 +211,9 @@ def train(pages: Iterable[str]) -> PageModel:
         nodes = Page(html).nodes
         for i, node in enumerate(nodes[1:], 1):
             label = bool(node.main)
-            kinds[label, node.text is not None] += 1
-            seen[label].update(node.signs)
+            if not node.again and node.main is not None:
+                kinds[label, node.text is not None] += 1
+                seen[label].update(node.signs)
             pairs[kind(nodes, i), bool(nodes[node.parent].main), label] += 1
     ratio = {}
     for sign in {*seen[0], *seen[1]}:
@@ -205,7 +231,10 @@ def main_text(html: str | None, model: PageModel) -> str:
 
 
 def with_main_text(pages: DataFrame, model: PageModel) -> DataFrame:
-    """``pages`` with ``text``: the main text of ``html``; empty if there is none, or for a null or empty page."""
+    """``pages`` with ``text``, the main text of ``html``; empty if there is none, or for a null or empty page.
+
+    A column of that name is replaced.
+    """
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:

@@ -33,7 +33,9 @@ BODY = ["<p>{long}</p>", "<p>{long}</p>", "<p>{long}</p>", "<p>{short}.</p>", "<
         "<ul><li>{short}</li><li>{long}</li></ul>", "<ol><li>{long}</li></ol>", "<blockquote><p>{long}</p></blockquote>",
         "<pre>{short}</pre>", "<table><tr><th>{short}</th><td>{short}</td></tr></table>",
         "<figure><figcaption>{short}</figcaption></figure>", "<div>{long}</div>", "<section><h3>{short}</h3><p>{long}</p></section>",
-        '<p>{long} <a href="#">{short}</a> {short}.</p>', "<dl><dt>{short}</dt><dd>{long}</dd></dl>", "<header><h1>{short}</h1></header>"]
+        '<p>{long} <a href="#">{short}</a> {short}.</p>', "<dl><dt>{short}</dt><dd>{long}</dd></dl>", "<header><h1>{short}</h1></header>",
+        "<h2>{short}</h2><ul>{links}</ul>", "<ul>{links}</ul>", "<ol>{links}</ol>", '<ol class="references sources">{links}</ol>',
+        '<p><a href="#">{short}</a></p>', "<div><p>{long}</p></div>", "<div><p>{short}.</p><p>{long}</p></div>", "<div></div>"]
 
 WRAPPERS = ["", ' class="wrapper"', ' class="container"', ' id="page"', ' id="site" class="outer"', ' class="row"']
 

@@ -44,14 +44,14 @@ UNUSUAL = re.compile("[\x1c-\x1f]|<\\|")
 class TokenIds:
     """Token ids of texts, as bytes of little-endian unsigned 32-bit numbers.
 
-    ``path`` is the tokenizer's JSON file; the same vocabulary as ranks lies
+    ``path`` is the tokenizer's JSON file. The same vocabulary as ranks may lie
     beside it, in a file ending in ``.tiktoken``.
 
     The tokenizer never joins a character with white space that follows it, so
     a text is tokenised word by word, each with the white space before it, and
     the ids of words seen before are remembered. New words go through the rank
-    file, which is several times faster than the JSON tokenizer and gives the
-    same ids; texts with special tokens go whole through the latter.
+    file if there is one, which is several times faster than the JSON tokenizer
+    and gives the same ids; texts with special tokens go whole through the latter.
     """
 
     MOST = 600_000
@@ -61,9 +61,12 @@ class TokenIds:
         import tiktoken
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        with open(os.path.splitext(path)[0] + ".tiktoken", "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.by_ranks = tiktoken.Encoding("words", pat_str=TOKEN, mergeable_ranks=ranks, special_tokens={})
+        self.encode = lambda word: self.tokenizer.encode(word, add_special_tokens=False).ids
+        rank_file = os.path.splitext(path)[0] + ".tiktoken"
+        if os.path.exists(rank_file):
+            with open(rank_file, "rb") as file:
+                ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+            self.encode = tiktoken.Encoding("words", pat_str=TOKEN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
     def of(self, text: str) -> bytes:
@@ -75,8 +78,7 @@ class TokenIds:
             if len(self.known) > self.MOST:
                 self.known.clear()
                 new = set(words)
-            encode = self.by_ranks.encode_ordinary
-            self.known.update((w, pack(f"<{len(ids)}I", *ids)) for w in new if (ids := encode(w)))
+            self.known.update((w, pack(f"<{len(ids)}I", *ids)) for w in new if (ids := self.encode(w)))
         return b"".join(map(self.known.__getitem__, words))
 
 

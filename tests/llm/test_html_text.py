@@ -17,6 +17,12 @@ PAGES = {
     "named blocks": (f'<body><div class="ad">Buy this now, it is the best.</div><div class="article-body"><h2>On it</h2>'
                      f'<p>{LONG}</p><div class="advert">Buy that too, it is better.</div><p>{LONG}</p></div>'
                      f'<div class="comments"><p>{LONG}</p></div>', f"On it\n{LONG}\n{LONG}"),
+    "sources": (f'<body><nav><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></nav><article><p>{LONG}</p><h2>Sources</h2><ul>'
+                f'<li><a href="/1">The first report</a></li><li><a href="/2">A second one</a></li><li><a href="/3">Notes</a></li></ul>'
+                f'<p>{LONG}</p></article><div class="related"><ul><li><a href=/c>Other news</a></li></ul></div>',
+                f"{LONG}\nSources\nThe first report\nA second one\nNotes\n{LONG}"),
+    "buttons": (f"<article><p>{LONG}</p><button><div>Buy</div></button><button>Share<p>{LONG}</p><BUTTON class=x>Like</BUTTON>"
+                f"<div><button>More</div><p>{LONG}</p></article>", f"{LONG}\n{LONG}\n{LONG}"),
     "null": (None, ""),
     "empty": ("", ""),
     "no text": ("<html><body><div></div></body></html>", ""),

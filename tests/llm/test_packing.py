@@ -35,12 +35,14 @@ def fewest(lengths, capacity):
     return best[0]
 
 
-def test_ids_are_those_of_the_tokenizer():
+def test_ids_are_those_of_the_tokenizer(tmp_path):
     whole = Tokenizer.from_file(packing.default_tokenizer())
-    ids = packing.TokenIds(packing.default_tokenizer())
-    for text in TEXTS:
-        assert np.frombuffer(ids.of(text or ""), "<u4").tolist() == \
-            whole.encode(text or "", add_special_tokens=False).ids
+    copy = tmp_path / "tokenizer.json"  # without a rank file beside it
+    copy.write_bytes(open(packing.default_tokenizer(), "rb").read())
+    for ids in (packing.TokenIds(packing.default_tokenizer()), packing.TokenIds(str(copy))):
+        for text in TEXTS:
+            assert np.frombuffer(ids.of(text or ""), "<u4").tolist() == \
+                whole.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("seed", range(25))
