@@ -37,7 +37,7 @@ from costscope.plans import analytics, azure, cloudwatch, components, compute, c
 from costscope.plans.common import AS_OF, RANGE_END, RANGE_START, SNAPSHOT_CUTOFF
 from costscope.session import kept_folder, list_names, run_folder
 from costscope.sources.bucketed import read_buckets, write_buckets
-from costscope.sources.reports import write_report
+from costscope.sources.reports import with_custom_means, write_report
 from costscope.sources.responses import metric_points, provider_resources
 from costscope.sources.subscriptions import parse_subscriptions as _parse_subscriptions
 from costscope.sources.tables import Tables
@@ -388,8 +388,13 @@ def azure_vm_metrics_legacy_means(spark, folder):
 
 
 def azure_vm_custom_metrics(spark, folder):
+    """Means of the requested counters per VM; the Azure VM report with a column for each of them is written beside it."""
     t = _t(spark, folder)
-    return azure.azure_vm_custom_metrics(t.azure_vms, t.metric_samples, AS_OF, 14)
+    name = "azure_vm_custom_metrics"
+    means = landed(azure.azure_vm_custom_metrics(t.azure_vms, t.metric_samples, AS_OF, 14), name)
+    report = with_custom_means(azure_vm_metrics.rows(spark, folder), means, azure.CUSTOM_METRICS)
+    write_report(report, f"{run_folder(spark, name)}/csv", "azure_vm_metrics")
+    return means
 
 
 @csv_report

@@ -14,6 +14,7 @@ from costscope import jobs
 from costscope.operators.enrich import classify_disks
 from costscope.operators.filters import filter_owned
 from costscope.plans import analytics, azure, quality, savings
+from costscope.plans.azure import CUSTOM_METRICS
 from costscope.session import checkpoint_root
 from costscope.sources.reports import with_custom_means, write_report
 from costscope.sources.schemas import SCHEMAS
@@ -158,3 +159,17 @@ def test_storage_audit_and_export_count_their_files(spark, sf_small):
     written = {r.report: r.rows for r in jobs.report_csv_export(spark, sf_small).collect()}
     assert written["vm_inventory"] == jobs.vm_inventory.rows(spark, sf_small).count()
     assert written["azure_vm_metrics"] == azure.extension_coverage(jobs._t(spark, sf_small).azure_vms).count()
+
+
+def test_azure_report_has_a_column_per_requested_counter(spark, sf_small):
+    folders = f"{checkpoint_root(spark)}/azure_vm_custom_metrics/run-*/csv"
+    before = set(glob.glob(folders))
+    means = jobs.azure_vm_custom_metrics(spark, sf_small).collect()
+    written = spark.read.option("header", True).csv(list(set(glob.glob(folders)) - before))
+    names = sorted({r.metric for r in means})
+    assert written.columns[-len(names):] == [f"Avg-{n}" for n in CUSTOM_METRICS] and names == sorted(CUSTOM_METRICS)
+    cells = {(r["ResourceId"], n): r[f"Avg-{n}"] for r in written.collect() for n in names}
+    installed = {r.resource_id for r in jobs.extension_state(spark, sf_small).where("installed").collect()}
+    for r in means:
+        expected = "Ext Not Installed" if r.resource_id not in installed else "N/A" if r.average is None else str(r.average)
+        assert cells[r.resource_id, r.metric] == expected
