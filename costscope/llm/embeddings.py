@@ -25,6 +25,10 @@ from costscope.operators.linked import connected_components, landed
 
 #: Rows of a matrix block; bounds the memory of a task.
 BLOCK = 1024
+#: Possible pairs are computed one by one if there are fewer than one in ``DENSE``, at most ``PAIRS`` at a time.
+DENSE, PAIRS = 16, 8192
+#: Most bytes of vectors in a tile.
+TILE_BYTES = 2 ** 27
 #: Room for round-off of the single-precision scaling.
 SLACK = 1e-5
 
@@ -51,8 +55,15 @@ def linked_pairs(a: tuple, b: tuple, threshold: float) -> tuple[np.ndarray, np.n
     most = (1 + ea.max(initial=0)) * (1 + eb.max(initial=0)) - 1
     rows, cols = np.nonzero(product >= threshold - most - SLACK)
     possible = product[rows, cols] >= threshold - ((1 + ea[rows]) * (1 + eb[cols]) - 1) - SLACK
-    rows, cols = np.unique(rows[possible]), np.unique(cols[possible])
-    return rows, cols, xa[rows] @ xb[cols].T >= threshold
+    rows, r = np.unique(rows[possible], return_inverse=True)
+    cols, c = np.unique(cols[possible], return_inverse=True)
+    if len(r) * DENSE >= len(rows) * len(cols):  # a group of copies: nearly all pairs of these rows are possible
+        return rows, cols, xa[rows] @ xb[cols].T >= threshold
+    links = np.zeros((len(rows), len(cols)), bool)
+    for k in range(0, len(r), PAIRS):
+        some = slice(k, k + PAIRS)
+        links[r[some], c[some]] = np.einsum("ij,ij->i", xa[rows[r[some]]], xb[cols[c[some]]]) >= threshold
+    return rows, cols, links
 
 
 def _smallest_reachable(links: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,14 +120,15 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, tile_
     repeat a ``vec_id`` count as one vector; rows without one are left out.
 
     All pairs are compared, so the work grows with the square of the number of
-    vectors; tiles grow with its square root, so that what is sent to the
-    tasks grows more slowly.
+    vectors; tiles grow with its square root up to ``TILE_BYTES``, so that what
+    is sent to the tasks grows more slowly.
     """
     vectors = embeddings.select("vec_id", "embedding").where("vec_id is not null").dropDuplicates(["vec_id"])
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = landed(vectors.where(finite & F.exists("embedding", lambda v: v != 0)), "vectors")
-    n = usable.count()
-    tiles = -(-n // max(tile_rows, 8 * isqrt(n))) or 1
+    n, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    rows = min(max(tile_rows, 8 * isqrt(n)), max(1, TILE_BYTES // (8 * width)))
+    tiles = -(-n // rows) or 1
     own = F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int")
     sent = usable.withColumn("tile", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))) \
         .select("vec_id", "embedding", "tile", F.size("embedding").alias("width"),
