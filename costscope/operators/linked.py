@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costscope.session import run_folder
 
 
+@contextmanager
+def hubs_split(spark: SparkSession) -> Iterator[None]:
+    """Let Spark split the joins of keys with very many rows, even where that costs another shuffle."""
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def landed(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint root and read it back.
 
@@ -31,7 +46,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Every pass points each node's larger neighbours, then each node's smaller
     neighbours, at the smallest node they know, so the number of passes grows
     with the logarithm of the longest path and a hub is never gathered into a
-    list. Passes go on until nothing changes.
+    list; Spark splits its rows over several tasks. Passes go on until nothing changes.
     """
     x, y = F.col(a), F.col(b)
     edges = landed(
@@ -50,4 +65,5 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         lowest = up.groupBy("u").agg(F.min("v").alias("m"))
         down = (up.join(lowest, "u").where(F.col("v") != F.col("m"))
                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        edges = landed(down.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct(), "components")
+        with hubs_split(links.sparkSession):
+            edges = landed(down.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct(), "components")
