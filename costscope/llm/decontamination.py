@@ -217,8 +217,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = 0
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item. Their texts decide, so missing and repeated ids make no difference."""
-    held = contaminated(documents, benchmark, coverage).select(F.col("text_hash").alias("_held")).distinct()
-    return documents.join(held, F.xxhash64("text") == F.col("_held"), "left_anti")
+    held = contaminated(documents, benchmark, coverage).select(F.col("text_hash").alias("_contaminated_text")).distinct()
+    return documents.join(held, F.xxhash64("text") == F.col("_contaminated_text"), "left_anti")
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

@@ -201,13 +201,13 @@ def redacted(documents: DataFrame, model: PipelineModel, mark: str = "[removed]"
     them; rows without one are told apart by their text.
     """
     key = F.coalesce("doc_id", F.xxhash64("text"))
-    values = find_secrets(documents.withColumn("doc_id", key), model).groupBy(F.col("doc_id").alias("_key")).agg(
+    values = find_secrets(documents.withColumn("doc_id", key), model).groupBy(F.col("doc_id").alias("_document_key")).agg(
         F.collect_set("value").alias("_secrets"))
     # Longest first, so that a value inside another one does not leave the rest of it behind.
     longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
     text = F.aggregate(longest_first, F.col("text"), lambda t, v: F.replace(t, v, F.lit(mark)))
     changed = F.col("_secrets").isNotNull()
-    joined = documents.join(values, key == F.col("_key"), "left").withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+    joined = documents.join(values, key == F.col("_document_key"), "left").withColumn("text", F.when(changed, text).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         joined = joined.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))

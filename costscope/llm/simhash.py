@@ -125,10 +125,10 @@ def one_per_group(documents: DataFrame, shingle_words: int = 3, max_bits: int =
     a hash of their text in its place, which comes after all ids below 2 ** 62.
     """
     by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    keyed = documents.withColumn("_key", F.coalesce("doc_id", by_text))
-    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, max_bits)
-    dropped = groups.where(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias("_key"))
-    return keyed.join(dropped, "_key", "left_anti").dropDuplicates(["_key"]).select(*documents.columns)
+    keyed = documents.withColumn("_document_key", F.coalesce("doc_id", by_text))
+    groups = near_duplicate_groups(keyed.select(F.col("_document_key").alias("doc_id"), "text"), shingle_words, max_bits)
+    dropped = groups.where(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias("_document_key"))
+    return keyed.join(dropped, "_document_key", "left_anti").dropDuplicates(["_document_key"]).select(*documents.columns)
 
 
 def fingerprint_groups(spark, folder: str) -> DataFrame:
