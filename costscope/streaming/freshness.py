@@ -1,56 +1,37 @@
 """Per-series freshness tracker: latest sample time and arrival time of every series.
 
-A streaming aggregation keeps max(ts) and max(received_at) per series in
-Spark's state store; each micro-batch upserts its updated series into a
-persistent state table by taking the larger of old and new values, so
-re-applying a batch changes nothing.
+The state holds the latest times of each series and UTC day, so new samples
+rewrite the days that they belong to and no others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from costscope.functions.time import ts_lit
-from costscope.operators.versions import read_version, write_version
-from costscope.streaming.feed import table_stream
+from costscope.operators.daily import DailyTable
+from costscope.streaming.ingest import ingested_since
 
-STATE_SCHEMA = StructType([
-    StructField("resource_id", StringType()), StructField("metric", StringType()),
-    StructField("last_ts", TimestampType()), StructField("last_received_at", TimestampType()),
-])
+SCHEMA = "resource_id string, metric string, day date, last_ts timestamp, last_received_at timestamp"
 
 
-def latest_per_series(samples: DataFrame) -> DataFrame:
-    """max(ts) (null values included) and max(received_at) per series; works on streams and batches."""
-    return samples.groupBy("resource_id", "metric").agg(
-        F.max("ts").alias("last_ts"), F.max("received_at").alias("last_received_at"))
+def _latest(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.max("last_ts").alias("last_ts"), F.max("last_received_at").alias("last_received_at"))
 
 
-def upsert_state(updates: DataFrame, state_path: str) -> None:
-    known = read_version(updates.sparkSession, state_path, STATE_SCHEMA)
-    merged = updates if known is None else known.unionByName(updates)
-    write_version(latest_per_series(merged.withColumnRenamed("last_ts", "ts")
-                                    .withColumnRenamed("last_received_at", "received_at")), state_path)
+def update(spark: SparkSession, ingested: str, path: str) -> DailyTable:
+    """Take in the samples ingested since the last run; those with a null value count too."""
+    table = DailyTable(spark, path, SCHEMA)
+    new, through = ingested_since(spark, ingested, table.through)
+    if new is not None:
+        times = new.select("resource_id", "metric", F.to_date("ts").alias("day"), F.col("ts").alias("last_ts"),
+                           F.col("received_at").alias("last_received_at"))
+        keys = ("resource_id", "metric", "day")
+        table.merge(_latest(times, *keys), lambda rows: _latest(rows, *keys), through)
+    return table
 
 
-def start_freshness(spark: SparkSession, source_path: str, state_path: str, checkpoint_path: str,
-                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    stream = latest_per_series(table_stream(spark, source_path, max_files_per_trigger))
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path) \
-        .foreachBatch(lambda df, bid: upsert_state(df, state_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def series_freshness(state: DataFrame, stale_before="2024-06-30T00:00:00+00:00") -> DataFrame:
-    """The state table with ``stale``: true when the last sample is before ``stale_before``."""
-    return state.withColumn("stale", F.col("last_ts") < ts_lit(stale_before))
-
-
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The newest complete state; no rows before the first batch."""
-    state = read_version(spark, state_path, STATE_SCHEMA)
-    return spark.createDataFrame([], STATE_SCHEMA) if state is None else state
+def series_freshness(table: DailyTable, stale_before="2024-06-30T00:00:00+00:00") -> DataFrame:
+    """One row per series, with ``stale``: true when its last sample is before ``stale_before``."""
+    return _latest(table.read(), "resource_id", "metric").withColumn("stale", F.col("last_ts") < ts_lit(stale_before))
