@@ -226,8 +226,11 @@ def bucketed_instance_utilization(spark, folder, buckets: int = 64):
     on ``sources.bucketed.read_buckets``, aggregates them where they lie.
     """
     t = _t(spark, folder)
-    path = f"{kept_folder(spark, 'bucketed_samples', folder)}/{buckets}-buckets"
-    if not list_names(spark, path):
+    kept = f"{kept_folder(spark, 'bucketed_samples', folder)}/{buckets}-buckets"
+    tries = list_names(spark, kept)
+    path = next((f"{kept}/{n}" for n in tries if "_SUCCESS" in list_names(spark, f"{kept}/{n}")), None)
+    if path is None:  # never written, or not to the end
+        path = f"{kept}/try-{len(tries)}"
         write_buckets(t.metric_samples, path, buckets)
     return compute.instance_utilization(t.accounts, t.clouds, t.cloud_catalog, t.instances, read_buckets(spark, path, buckets))
 
