@@ -12,11 +12,12 @@ from costscope.operators.versions import latest_version
 def resource_graph(instances: DataFrame, volumes: DataFrame, snapshots: DataFrame,
                    attachments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, links) of current resources, all keyed within an account."""
-    inst = latest_version(instances).select("account_id", "href")
+    # Every resource has a current version, so its key alone makes it a node.
+    nodes = instances.select("account_id", "href").unionByName(volumes.select("account_id", "href")) \
+        .unionByName(snapshots.select("account_id", "href")).distinct()
+    inst = instances.select("account_id", "href")
     vols = latest_version(volumes).select("account_id", "cloud_href", "href")
     snaps = latest_version(snapshots).select("account_id", "cloud_href", "href", "parent_volume_href")
-    nodes = inst.unionByName(vols.select("account_id", "href")).unionByName(snaps.select("account_id", "href")) \
-        .distinct()
     att = attachments.select("account_id", F.col("instance_href").alias("src"), F.col("volume_href").alias("dst"))
     att = att.join(inst.withColumnRenamed("href", "src"), ["account_id", "src"], "left_semi") \
              .join(vols.select("account_id", F.col("href").alias("dst")), ["account_id", "dst"], "left_semi")

@@ -97,3 +97,13 @@ def test_cluster_and_forecast_shapes(spark, sf_small):
     per = fc.groupBy("account_id", "resource_id").count().collect()
     assert per and all(r["count"] == 14 for r in per)
     assert fc.filter("cpu_busy_forecast < 0 OR cpu_busy_forecast > 100").count() == 0
+
+
+def test_components_of_tables_too_large_to_broadcast(spark, sf_small):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    expected, before = sorted(jobs.resource_dependency_components(spark, sf_small).collect()), spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        assert sorted(jobs.resource_dependency_components(spark, sf_small).collect()) == expected
+    finally:
+        spark.conf.set(name, before)
