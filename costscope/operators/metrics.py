@@ -134,13 +134,15 @@ def minute_rollups(samples: DataFrame, start=None, end=None, lower_ids: bool = T
         df = df.filter(in_range("ts", start, end))
     rid = F.lower("resource_id") if lower_ids else F.col("resource_id")
     minute = bucket_start("ts", start, 60) if start is not None else F.date_trunc("minute", "ts")
-    df = df.withColumn("_rid", rid).withColumn("minute", minute)
-    df = df.repartition("_rid", "metric", "minute")
-    dedup = df.select("_rid", "metric", "minute", "resource_id", "ts", "value").distinct()
-    return dedup.groupBy(F.col("_rid").alias("resource_id"), "metric", "minute").agg(
+    # Rows carry the hash of (series, minute) in place of a second long id, which halves what a task holds.
+    df = df.select(F.xxhash64(rid, "metric", minute).alias("_slot"), "resource_id", "metric", "ts", "value")
+    # A stated number of tasks is kept; Spark would otherwise join small ones by their compressed size.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dedup = df.repartition(tasks, "_slot").distinct()
+    return dedup.groupBy("_slot", rid.alias("resource_id"), "metric", minute.alias("minute")).agg(
         F.avg("value").alias("average"), F.max("value").alias("maximum"),
         F.min("value").alias("minimum"), F.sum("value").alias("sum"),
-        F.count("value").alias("count"))
+        F.count("value").alias("count")).drop("_slot")
 
 
 def earliest_point(samples: DataFrame) -> DataFrame:

@@ -197,3 +197,9 @@ def test_workspace_sessions_do_not_depend_on_chunking(spark, sf_small):
     base = rows(workspace_sessions(s, chunk_seconds=86400 * 40))
     assert rows(workspace_sessions(s, chunk_seconds=600)) == base
     assert rows(workspace_sessions(s, chunk_seconds=3600 * 5)) == base
+
+
+def test_minute_rollups_keep_their_tasks_apart(spark):
+    rows = samples(spark, [("VM", "azure_monitor", "m", ts(2024, 6, 1, 0, m), 1.0) for m in range(50)])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert M.minute_rollups(rows).rdd.getNumPartitions() == tasks > 1
