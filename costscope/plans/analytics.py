@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costscope.functions.time import ts_lit
+from costscope.operators.linked import landed
 from costscope.operators.metrics import AGENT_FIELDS, CPU_IDLE, select_samples
 from costscope.plans.common import RANGE_END, RANGE_START
 
@@ -84,8 +85,9 @@ def usage_profile_clusters(utilization: DataFrame, k: int = 4, seed: int = 7) ->
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    data = utilization.filter(F.col("cpu_avg").isNotNull()).select(
-        "account_id", "href", "cpu_avg", "cpu_max", "memory_avg")
+    # Fitting passes over the measures many times, so they are computed once and landed.
+    data = landed(utilization.filter(F.col("cpu_avg").isNotNull()).select(
+        "account_id", "href", "cpu_avg", "cpu_max", "memory_avg"), "usage_profile_clusters")
     parts = []
     for profile, measures in (("cpu+memory", ["cpu_avg", "cpu_max", "memory_avg"]), ("cpu", ["cpu_avg", "cpu_max"])):
         rows = data.filter(F.col("memory_avg").isNull() == F.lit(profile == "cpu"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import defaultdict
 
 import duckdb
+from pyspark.sql import functions as F
 
 from costscope import jobs
+from costscope.plans.analytics import usage_profile_clusters
 
 from compare import TABLES
 
@@ -107,3 +109,18 @@ def test_components_of_tables_too_large_to_broadcast(spark, sf_small):
         assert sorted(jobs.resource_dependency_components(spark, sf_small).collect()) == expected
     finally:
         spark.conf.set(name, before)
+
+
+def test_clusters_compute_their_measures_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def measure(i):
+        computed.add(1)
+        return float(i * i)
+
+    rows = spark.range(1, 21).select(F.lit("1").alias("account_id"), F.col("id").cast("string").alias("href"),
+                                     measure("id").alias("cpu_avg"), F.lit(99.0).alias("cpu_max"),
+                                     F.lit(None).cast("double").alias("memory_avg"))
+    assert usage_profile_clusters(rows).count() == 20
+    assert computed.value <= 40  # the filter may compute a measure of its own
