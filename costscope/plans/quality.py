@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costscope.operators.daily import spread_by_day
 from costscope.operators.metrics import SAMPLE_KEY, distinct_samples
 
 LATE_SECONDS = 3600
@@ -28,18 +29,15 @@ def malformed(samples: DataFrame) -> F.Column:
 def split_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows without repeats plus sample_date, malformed rows)."""
     bad = malformed(samples)
-    clean = samples.filter(~bad).distinct().withColumn("sample_date", F.to_date("ts"))
+    clean = spread_by_day(samples.filter(~bad)).distinct().drop("slot")
     return clean, samples.filter(bad)
 
 
 def land_clean_samples(samples: DataFrame, out_path: str, quarantine_path: str) -> None:
     """Write clean samples partitioned by sample_date and malformed rows to quarantine."""
     clean, bad = split_samples(samples)
-    # Range partitioning on (date, series, time) gives balanced tasks even for
-    # a very large series, and each task covers few date folders, so files stay
-    # few and large.
-    clean.repartitionByRange("sample_date", "resource_id", "metric", "ts").write.mode("overwrite") \
-        .partitionBy("sample_date").parquet(out_path)
+    # Clean samples already lie by date, so each task writes to few date folders and files stay few and large.
+    clean.write.mode("overwrite").partitionBy("sample_date").parquet(out_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 

@@ -18,6 +18,7 @@ from costscope.operators.tags import tag_lists
 from costscope.operators.versions import merge_latest
 from costscope.plans.azure import extension_rollout_plan, inferred_memory_percent
 from costscope.plans.cloudwatch import workspace_sessions, workspace_usage
+from costscope.plans.quality import split_samples
 from costscope.sources.schemas import SCHEMAS
 
 UTC = dt.timezone.utc
@@ -203,3 +204,12 @@ def test_minute_rollups_keep_their_tasks_apart(spark):
     rows = samples(spark, [("VM", "azure_monitor", "m", ts(2024, 6, 1, 0, m), 1.0) for m in range(50)])
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert M.minute_rollups(rows).rdd.getNumPartitions() == tasks > 1
+
+
+def test_clean_samples_of_a_day_meet_in_one_task(spark):
+    rows = samples(spark, [("r", "agent", "m", ts(2024, 6, d, h), 1.0) for d in range(1, 9) for h in range(24)] * 2)
+    clean, _ = split_samples(rows)
+    places = clean.withColumn("task", F.spark_partition_id()).groupBy("sample_date").agg(
+        F.count("*").alias("rows"), F.count_distinct("task").alias("tasks")).collect()
+    assert len(places) == 8 and {(r.rows, r.tasks) for r in places} == {(24, 1)}
+    assert clean.select(F.spark_partition_id()).distinct().count() > 1
