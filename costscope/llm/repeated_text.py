@@ -147,29 +147,28 @@ def repeated_strings(texts: list[np.ndarray], length: int) -> tuple[np.ndarray,
     """Places (in the texts joined with one mark after each) of all strings that occur twice, and their group."""
     joined = np.concatenate([np.append(t.astype(np.int64) + len(texts), i) for i, t in enumerate(texts)])
     order, rank = suffix_order(joined)
-    order, rank = order.astype(np.int32), rank.astype(np.int32)
-    before = joined[order - 1]              # the Burrows-Wheeler transform
-    # Strings grow towards the front, so only bytes with room before them can end one of full length.
+    before = (joined[order - 1] - len(texts)).astype(np.uint8)  # the Burrows-Wheeler transform
+    longer = rank[order - 1].astype(np.int32)                   # where the suffix with that byte in front stands
+    # Strings grow towards the front. Those that start here have room for full length, so they never meet a mark.
     ends = np.concatenate([np.arange(len(t) + 1) >= length - 1 for t in texts])
-    at = np.flatnonzero(ends[order] & (joined[order] >= len(texts)))
+    at = np.flatnonzero(ends[order] & (joined[order] >= len(texts))).astype(np.int32)
     group = joined[order[at]]
     for size in range(1, length + 1):
-        if size > 1:
-            # Extend every string by the byte before it. Suffixes keep their order among those with the same byte.
-            byte = before[at]
-            inside = (byte >= len(texts)) & (order[at] > 0)
-            at, group, byte = at[inside], group[inside], byte[inside]
-            by_byte = np.argsort((byte - len(texts)).astype(np.uint8), kind="stable")
-            byte, group = byte[by_byte], group[by_byte]
-            at = rank[order[at[by_byte]] - 1]
-            new = (byte[1:] != byte[:-1]) | (group[1:] != group[:-1])
-        else:
-            new = group[1:] != group[:-1]
-        group = np.cumsum(np.append(np.zeros(min(1, len(at)), bool), new))
-        several = np.bincount(group)[group] > 1 if len(group) else np.empty(0, bool)
-        at, group = at[several], group[several]
         if not len(at):
             break
+        new = np.ones(len(at) + 1, bool)
+        if size == 1:
+            new[1:-1] = group[1:] != group[:-1]
+        else:
+            # Extend every string by the byte before it. Suffixes keep their order among those with the same byte.
+            byte = before[at]
+            by_byte = np.argsort(byte, kind="stable")
+            byte, group, at = byte[by_byte], group[by_byte], longer[at[by_byte]]
+            new[1:-1] = (byte[1:] != byte[:-1]) | (group[1:] != group[:-1])
+        group = np.cumsum(new[:-1], dtype=np.int32)
+        alone = new[:-1] & new[1:]
+        if alone.any():
+            at, group = at[~alone], group[~alone]
     return order[at], group
 
 
@@ -184,10 +183,39 @@ def _runs(doc_id: np.ndarray, start: np.ndarray) -> pa.Table:
                      "strings": pa.array((start[last] - start[begin] + 1) if len(begin) else [], pa.int32())})
 
 
+def candidates(texts: list[np.ndarray], length: int, digests: Digests) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The stretches of ``texts`` in which a string can occur twice: index of the text, start in it, and bytes.
+
+    Equal strings have equal digests, so none is lost. Each text has ``length`` bytes or more.
+    """
+    raw = np.concatenate(texts)
+    ends = np.cumsum([len(t) for t in texts])
+    begins = np.append(0, ends[:-1])
+    inside = np.ones(len(raw) + 1, bool)
+    for k in range(length - 1):  # strings that would run into the next text
+        inside[ends - 1 - k] = False
+    at = np.flatnonzero(inside[:-1])
+    found = digests.of(raw, at, at + length)
+    order = np.argsort(found)
+    found = found[order]
+    equal = np.flatnonzero(found[1:] == found[:-1])
+    several = np.zeros(len(raw) + 1, bool)
+    several[at[order[equal]]] = several[at[order[equal + 1]]] = True
+    edges = np.flatnonzero(np.diff(several, prepend=False))
+    first, last = edges[::2], edges[1::2]
+    text = np.searchsorted(begins, first, "right") - 1
+    return text, first - begins[text], [raw[a:b + length - 1] for a, b in zip(first, last)]
+
+
 def _search(length: int) -> Callable[[pa.Table], pa.Table]:
+    digests = Digests()
+
     def run(table: pa.Table) -> pa.Table:
-        texts = [np.frombuffer(b, np.uint8) for b in table["content"].to_pylist()]
         doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy().astype(np.int64)
+        text, shift, texts = candidates([np.frombuffer(b, np.uint8) for b in table["content"].to_pylist()], length, digests)
+        if not texts:
+            return _runs(doc[:0], start[:0])
+        doc, start = doc[text], start[text] + shift
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
         at, group = repeated_strings(texts, length)
         text = np.searchsorted(begins, at, "right") - 1

@@ -77,3 +77,15 @@ def test_backward_extension_finds_all_repeats():
 
 def test_no_documents(spark):
     assert repeated_text.without_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_only_stretches_that_may_repeat_are_searched():
+    draw = np.random.default_rng(4)
+    shared = draw.integers(0, 256, 130, np.uint8)
+    texts = [np.concatenate([draw.integers(0, 256, n, np.uint8), shared[a:b], draw.integers(0, 256, 300, np.uint8)])
+             for n, a, b in ((0, 0, 130), (170, 0, 130), (40, 10, 115), (200, 0, 99))]
+    text, start, found = repeated_text.candidates(texts, 100, repeated_text.Digests())
+    assert list(zip(text, start)) == [(0, 0), (1, 170), (2, 40)]
+    assert [bytes(f) for f in found] == [bytes(shared), bytes(shared), bytes(shared[10:115])]
+    alone = repeated_text.candidates(texts[2:], 100, repeated_text.Digests())
+    assert [len(part) for part in alone] == [0, 0, 0]
