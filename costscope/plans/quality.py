@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costscope.operators.daily import spread_by_day
+from costscope.operators.daily import small_reads, spread_by_day
 from costscope.operators.metrics import SAMPLE_KEY, distinct_samples
 
 LATE_SECONDS = 3600
@@ -37,7 +37,8 @@ def land_clean_samples(samples: DataFrame, out_path: str, quarantine_path: str)
     """Write clean samples partitioned by sample_date and malformed rows to quarantine."""
     clean, bad = split_samples(samples)
     # Clean samples already lie by date, so each task writes to few date folders and files stay few and large.
-    clean.write.mode("overwrite").partitionBy("sample_date").parquet(out_path)
+    with small_reads(samples.sparkSession):
+        clean.write.mode("overwrite").partitionBy("sample_date").parquet(out_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
